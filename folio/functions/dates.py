@@ -4,13 +4,19 @@ Feed dates look like ``Tue Feb 11 18:04:33 -0800 2020``: weekday, month,
 day, time, UTC offset, year, separated by white space.  Only tokens 1
 (month), 2 (day), 3 (time) and 5 (year) are read; the weekday, the offset
 and anything after the year are ignored, so the wall-clock time is kept
-unshifted.  The result is a ``timestamp_ntz``; NULL or text that gives no
-valid calendar date and time yields NULL.
+unshifted.  The month is an English three-letter abbreviation in any case;
+day, year and the three time fields are ASCII digits.  The result is a
+``timestamp_ntz``; NULL, or text giving no valid calendar date and time
+(February 30, hour 24, a missing field...), yields NULL.
+
+Tokens are split once per value: :func:`parse_feed_dates` first projects
+the token arrays, then builds the timestamps from them, so the white-space
+regular expression runs once per text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import split_on_spaces
@@ -25,33 +31,34 @@ def _number(tok: Column) -> Column:
     return F.when(tok.rlike(_DIGITS), tok.cast("int"))
 
 
-def parse_feed_date(c: Column | str) -> Column:
-    """Parse feed-date text into a ``timestamp_ntz`` (NULL when invalid)."""
-    c = F.col(c) if isinstance(c, str) else c
-    toks = split_on_spaces(c)
+def feed_date_from_tokens(toks: Column) -> Column:
+    """Timestamp from the white-space tokens of a feed date."""
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.get(toks, 1)))
     day = _number(F.get(toks, 2))
     year = _number(F.get(toks, 5))
-    hms = F.split(F.get(toks, 3), ":")
-    hms_ok = F.size(hms) == 3
-    hour = _number(F.get(hms, 0))
-    minute = _number(F.get(hms, 1))
-    second = _number(F.get(hms, 2))
-    ok = (
-        hms_ok
-        & (month > 0)
-        & year.between(1, 9999)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-        & (day >= 1)
-    )
-    # the calendar lookup only runs once every field is known to be in range
-    month_days = F.when(ok, F.dayofmonth(F.last_day(F.make_date(year, month.cast("int"), F.lit(1)))))
-    valid = ok & (day <= month_days)
-    # every guard is evaluated before make_timestamp_ntz is reached, so it never
-    # sees an out-of-range field
-    return F.when(
-        F.coalesce(valid, F.lit(False)),
-        F.make_timestamp_ntz(year, month.cast("int"), day, hour, minute, second.cast("decimal(16,6)")),
-    )
+    hms = F.split(F.get(toks, 3), ":", -1)
+    fields = [_number(F.get(hms, i)) for i in range(3)]
+    ok = (F.size(hms) == 3) & (month > 0) & year.between(1, 9999)
+    # the text form is parsed by Spark's own calendar-aware cast, which
+    # rejects impossible days, hours above 23 and minutes or seconds above 59
+    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", year, month.cast("int"), day, *fields)
+    return F.when(F.coalesce(ok, F.lit(False)), text.try_cast("timestamp_ntz"))
+
+
+def parse_feed_date(c: Column | str) -> Column:
+    """Parse one feed-date column into a ``timestamp_ntz`` (NULL when invalid)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return feed_date_from_tokens(split_on_spaces(c))
+
+
+def parse_feed_dates(df: DataFrame, columns: list[str] | tuple[str, ...], suffix: str = "") -> DataFrame:
+    """Parse feed-date text columns of ``df`` in two projections (tokens,
+    then timestamps).  With an empty ``suffix`` the columns are replaced in
+    place; otherwise the parsed values are added as ``<column><suffix>``."""
+    if not columns:
+        return df
+    tok = {c: f"_tok_{c}" for c in columns}
+    staged = df.select("*", *[split_on_spaces(c).alias(tok[c]) for c in columns])
+    parsed = {c + suffix: feed_date_from_tokens(F.col(tok[c])) for c in columns}
+    out = staged.withColumns(parsed)
+    return out.drop(*tok.values())

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from folio.functions import parse_feed_date, squeeze_spaces, truncate_to_millis
+from folio.functions import squeeze_spaces, truncate_to_millis
+from folio.functions.dates import parse_feed_dates
 from folio.operators import latest_per_key
 from folio.plans import sqltext as _sql
 from folio.schemas import AUTHORS, BOOKS, REVIEWS, USERS, VERSION_COL, Entity
@@ -30,13 +31,12 @@ def latest_feed_rows(feed: DataFrame, entity: Entity, ties: str = "all") -> Data
 
 def clean_columns(rows: DataFrame, entity: Entity) -> DataFrame:
     """Apply the entity's column cleaners and return its warehouse columns."""
+    rows = parse_feed_dates(rows, entity.feed_dates)
     out: list[Column] = []
     for f in entity.schema.fields:
         c = F.col(f.name)
         if f.name in entity.squeeze:
             c = squeeze_spaces(c)
-        if f.name in entity.feed_dates:
-            c = parse_feed_date(c)
         if f.name in entity.nan_to_null:
             c = F.when(~F.isnan(c), c)
         if f.name == VERSION_COL:
@@ -56,11 +56,12 @@ def observe_unparsed_dates(rows: DataFrame, entity: Entity, name: str = "unparse
     date.  The count is available from the returned ``Observation`` once
     an action has run over the frame."""
     obs = Observation(name)
+    staged = parse_feed_dates(rows, entity.feed_dates, suffix="_parsed")
     metrics = [
-        F.count_if(F.col(c).isNotNull() & parse_feed_date(c).isNull()).alias(f"{c}_unparsed")
+        F.count_if(F.col(c).isNotNull() & F.col(c + "_parsed").isNull()).alias(f"{c}_unparsed")
         for c in entity.feed_dates
     ]
-    return rows.observe(obs, *metrics), obs
+    return staged.observe(obs, *metrics).drop(*[c + "_parsed" for c in entity.feed_dates]), obs
 
 
 # -- named queries -----------------------------------------------------------

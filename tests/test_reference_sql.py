@@ -3,7 +3,7 @@ multiset) on the sf0.01 tables and on the odd tables (nulls, repeats)."""
 
 import pytest
 
-from folio.plans import clean, marts, warehouse
+from folio.plans import clean, feeds, marts, quality, warehouse
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -22,6 +22,18 @@ CASES = {
     "popular_books_review_count": (marts.popular_books_review_count, marts.POPULAR_BOOKS_REVIEW_COUNT_SQL),
     "popular_books_average_rating": (marts.popular_books_average_rating, marts.POPULAR_BOOKS_AVERAGE_RATING_SQL),
     "best_books": (marts.best_books, marts.BEST_BOOKS_SQL),
+    "landing_manifest": (feeds.landing_manifest, feeds.LANDING_MANIFEST_SQL),
+    "feed_rejects": (feeds.feed_rejects, feeds.FEED_REJECTS_SQL),
+    "unparseable_review_dates": (feeds.unparseable_review_dates, feeds.UNPARSEABLE_REVIEW_DATES_SQL),
+    "review_version_history": (feeds.review_version_history, feeds.REVIEW_VERSION_HISTORY_SQL),
+    "late_feed_rows": (feeds.late_feed_rows, feeds.LATE_FEED_ROWS_SQL),
+    "reviews_as_of": (feeds.reviews_as_of, feeds.REVIEWS_AS_OF_SQL),
+    "quality_warehouse": (quality.quality_warehouse, quality.QUALITY_WAREHOUSE_SQL),
+    "quality_marts": (quality.quality_marts, quality.QUALITY_MARTS_SQL),
+    "quality_required_keys": (quality.quality_required_keys, quality.QUALITY_REQUIRED_KEYS_SQL),
+    "quality_duplicate_keys": (quality.quality_duplicate_keys, quality.QUALITY_DUPLICATE_KEYS_SQL),
+    "quality_column_profile": (quality.quality_column_profile, quality.QUALITY_COLUMN_PROFILE_SQL),
+    "quality_review_values": (quality.quality_review_values, quality.QUALITY_REVIEW_VALUES_SQL),
 }
 
 
