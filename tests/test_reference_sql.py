@@ -3,7 +3,7 @@ multiset) on the sf0.01 tables and on the odd tables (nulls, repeats)."""
 
 import pytest
 
-from folio.plans import clean, feeds, marts, quality, warehouse
+from folio.plans import analytics, clean, feeds, marts, quality, warehouse
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -34,6 +34,28 @@ CASES = {
     "quality_duplicate_keys": (quality.quality_duplicate_keys, quality.QUALITY_DUPLICATE_KEYS_SQL),
     "quality_column_profile": (quality.quality_column_profile, quality.QUALITY_COLUMN_PROFILE_SQL),
     "quality_review_values": (quality.quality_review_values, quality.QUALITY_REVIEW_VALUES_SQL),
+    "author_review_stats": (analytics.author_review_stats, analytics.AUTHOR_REVIEW_STATS_SQL),
+    "book_review_stats": (analytics.book_review_stats, analytics.BOOK_REVIEW_STATS_SQL),
+    "book_rating_histogram": (analytics.book_rating_histogram, analytics.BOOK_RATING_HISTOGRAM_SQL),
+    "monthly_top_authors": (analytics.monthly_top_authors, analytics.MONTHLY_TOP_AUTHORS_SQL),
+    "monthly_top_books": (analytics.monthly_top_books, analytics.MONTHLY_TOP_BOOKS_SQL),
+    "top_rated_books_min_reviews": (analytics.top_rated_books_min_reviews, analytics.TOP_RATED_BOOKS_MIN_REVIEWS_SQL),
+    "publisher_leaderboard": (analytics.publisher_leaderboard, analytics.PUBLISHER_LEADERBOARD_SQL),
+    "reviews_per_day": (analytics.reviews_per_day, analytics.REVIEWS_PER_DAY_SQL),
+    "book_trend_7d": (analytics.book_trend_7d, analytics.BOOK_TREND_7D_SQL),
+    "user_activity": (analytics.user_activity, analytics.USER_ACTIVITY_SQL),
+    "spoiler_share_by_book": (analytics.spoiler_share_by_book, analytics.SPOILER_SHARE_BY_BOOK_SQL),
+    "author_catalog": (analytics.author_catalog, analytics.AUTHOR_CATALOG_SQL),
+    "book_series": (analytics.book_series, analytics.BOOK_SERIES_SQL),
+    "author_rating_gap": (analytics.author_rating_gap, analytics.AUTHOR_RATING_GAP_SQL),
+    "book_rating_gap": (analytics.book_rating_gap, analytics.BOOK_RATING_GAP_SQL),
+    "orphan_reviews": (analytics.orphan_reviews, analytics.ORPHAN_REVIEWS_SQL),
+    "author_book_mismatch": (analytics.author_book_mismatch, analytics.AUTHOR_BOOK_MISMATCH_SQL),
+    "duplicate_author_names": (analytics.duplicate_author_names, analytics.DUPLICATE_AUTHOR_NAMES_SQL),
+    "duplicate_review_texts": (analytics.duplicate_review_texts, analytics.DUPLICATE_REVIEW_TEXTS_SQL),
+    "user_location_counts": (analytics.user_location_counts, analytics.USER_LOCATION_COUNTS_SQL),
+    "user_profile_history": (analytics.user_profile_history, analytics.USER_PROFILE_HISTORY_SQL),
+    "review_top_words": (analytics.review_top_words, analytics.REVIEW_TOP_WORDS_SQL),
 }
 
 
