@@ -105,7 +105,8 @@ class Entity:
 
     ``escape`` is the CSV escape character of the feed's dialect: the
     author feed escapes quotes with a backslash, the other feeds double
-    them.  ``squeeze`` lists text columns whose white space is normalised,
+    them.  ``multiline`` lets quoted fields span lines (names, locations
+    and long texts may hold line breaks).  ``squeeze`` lists text columns whose white space is normalised,
     ``feed_dates`` the columns parsed from feed-date text, ``nan_to_null``
     the double columns whose NaN values become NULL.
     """
@@ -140,6 +141,7 @@ AUTHORS = Entity(
     store_table="author_store",
     schema=AUTHORS_SCHEMA,
     escape="\\",
+    multiline=True,
     squeeze=("name",),
 )
 
@@ -172,6 +174,7 @@ USERS = Entity(
     feed_table="user_feed",
     store_table="user_store",
     schema=USERS_SCHEMA,
+    multiline=True,
 )
 
 ENTITIES: dict[str, Entity] = {e.name: e for e in (AUTHORS, BOOKS, REVIEWS, USERS)}
