@@ -29,8 +29,9 @@ def latest_feed_rows(feed: DataFrame, entity: Entity, ties: str = "all") -> Data
     return latest_per_key(feed, entity.key, VERSION_COL, ties=ties)
 
 
-def clean_columns(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Apply the entity's column cleaners and return its warehouse columns."""
+def clean_columns(rows: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply the entity's column cleaners and return its warehouse columns
+    (followed by the ``keep`` columns, passed through unchanged)."""
     rows = parse_feed_dates(rows, entity.feed_dates)
     out: list[Column] = []
     for f in entity.schema.fields:
@@ -42,7 +43,7 @@ def clean_columns(rows: DataFrame, entity: Entity) -> DataFrame:
         if f.name == VERSION_COL:
             c = truncate_to_millis(c)
         out.append(c.cast(f.dataType).alias(f.name))
-    return rows.select(*out)
+    return rows.select(*out, *keep)
 
 
 def clean_feed(feed: DataFrame, entity: Entity, ties: str = "all") -> DataFrame:

@@ -57,7 +57,8 @@ def latest(entity: Entity, feed: str | None = None, extra_where: str = "TRUE") -
     )
 
 
-def clean(entity: Entity, extra_where: str = "TRUE") -> str:
+def clean_exprs(entity: Entity) -> str:
+    """The cleaned warehouse columns of raw feed rows, as a select list."""
     cols = []
     for c in entity.columns:
         e = c
@@ -70,7 +71,11 @@ def clean(entity: Entity, extra_where: str = "TRUE") -> str:
         if c == "record_create_timestamp":
             e = f"date_trunc('millisecond', {c})"
         cols.append(f"{e} AS {c}")
-    return f"SELECT {', '.join(cols)} FROM ({latest(entity, extra_where=extra_where)}) k"
+    return ", ".join(cols)
+
+
+def clean(entity: Entity, extra_where: str = "TRUE") -> str:
+    return f"SELECT {clean_exprs(entity)} FROM ({latest(entity, extra_where=extra_where)}) k"
 
 
 def upsert(entity: Entity, batch_sql: str | None = None) -> str:

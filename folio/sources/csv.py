@@ -15,9 +15,19 @@ from pyspark.sql import types as T
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # landing feeds carry full microseconds
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# On read, an unquoted empty field is a missing value and a quoted empty
+# field ("") an empty string.  Spark maps a field equal to ``nullValue`` to
+# NULL after parsing, so a sentinel that never occurs in data keeps the
+# two apart.
+READ_NULL_SENTINEL = "\u0000"
 
 
-def write_options(escape: str = '"', timestamp_format: str = EXPORT_TIMESTAMP_FORMAT) -> dict[str, str]:
+def write_options(
+    escape: str = '"', timestamp_format: str = EXPORT_TIMESTAMP_FORMAT, keep_empty: bool = False
+) -> dict[str, str]:
+    """Writer options.  By default an empty string is written like a
+    missing value and reads back as NULL; with ``keep_empty`` it is written
+    as a quoted empty field and reads back as an empty string."""
     return {
         "header": "true",
         "sep": ",",
@@ -27,7 +37,7 @@ def write_options(escape: str = '"', timestamp_format: str = EXPORT_TIMESTAMP_FO
         "timestampFormat": timestamp_format,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "emptyValue": "",
+        "emptyValue": '""' if keep_empty else "",
         "nullValue": "",
         "compression": "none",
     }
@@ -40,6 +50,7 @@ def read_options(escape: str = '"', timestamp_format: str = EXPORT_TIMESTAMP_FOR
         "quote": '"',
         "escape": escape,
         "multiLine": str(multiline).lower(),
+        "nullValue": READ_NULL_SENTINEL,
         "timestampNTZFormat": timestamp_format,
         "timestampFormat": timestamp_format,
         "ignoreLeadingWhiteSpace": "false",
