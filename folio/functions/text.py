@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 # One run of white space, as a Java regular expression.
 WHITE_SPACE_RUN = r"[\t-\r\x{1C}-\x{1F}\x{85}\p{Z}]+"
 
-_EDGE_SPACE = rf"^{WHITE_SPACE_RUN}|{WHITE_SPACE_RUN}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,9 +24,11 @@ def _col(c: Column | str) -> Column:
 
 def squeeze_spaces(c: Column | str) -> Column:
     """Trim white space at both ends and turn each inner run into one space.
-    NULL stays NULL; everything else is unchanged."""
-    c = _col(c)
-    return F.regexp_replace(F.regexp_replace(c, _EDGE_SPACE, ""), WHITE_SPACE_RUN, " ")
+    NULL stays NULL; everything else is unchanged.
+
+    One regular-expression pass turns every run (edges included) into a
+    single ASCII space; ``trim`` then drops the edge spaces."""
+    return F.trim(F.regexp_replace(_col(c), WHITE_SPACE_RUN, " "))
 
 
 def name_key(c: Column | str) -> Column:
@@ -39,10 +40,8 @@ def name_key(c: Column | str) -> Column:
 def split_on_spaces(c: Column | str) -> Column:
     """Tokens of a text split on white-space runs, ignoring leading and
     trailing blanks (an all-blank text gives an empty array)."""
-    trimmed = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, WHITE_SPACE_RUN)
-    )
+    squeezed = squeeze_spaces(c)
+    return F.when(squeezed == "", F.array().cast("array<string>")).otherwise(F.split(squeezed, " "))
 
 
 # A word: a maximal run of Unicode letters and combining marks.

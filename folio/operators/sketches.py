@@ -9,13 +9,19 @@ the Misra-Gries summary, computed per partition and merged by key.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# the per-partition summary below runs in Python workers; ship its code with
+# each task so workers need not have this package installed
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct(df: DataFrame, group: str, value: str, lg_k: int = 12, alias: str = "approx_distinct") -> DataFrame:
     """Estimated distinct non-NULL ``value`` per non-NULL ``group`` from an

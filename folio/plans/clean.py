@@ -12,7 +12,7 @@ a superseded row is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import squeeze_spaces, truncate_to_millis
@@ -52,17 +52,17 @@ def clean_feed(feed: DataFrame, entity: Entity, ties: str = "all") -> DataFrame:
     return clean_columns(latest_feed_rows(feed, entity, ties), entity)
 
 
-def observe_unparsed_dates(rows: DataFrame, entity: Entity, name: str = "unparsed_feed_dates") -> tuple[DataFrame, Observation]:
-    """Attach a metric counting feed-date texts (not NULL) that give no
-    date.  The count is available from the returned ``Observation`` once
-    an action has run over the frame."""
-    obs = Observation(name)
+def observe_unparsed_dates(rows: DataFrame, entity: Entity, name: str = "unparsed_feed_dates") -> DataFrame:
+    """Attach a named metric counting feed-date texts (not NULL) that give
+    no date.  Spark reports it with the query's observed metrics (to query
+    execution listeners and in the plan's metrics) when the job runs, so
+    the count costs no extra pass."""
     staged = parse_feed_dates(rows, entity.feed_dates, suffix="_parsed")
     metrics = [
         F.count_if(F.col(c).isNotNull() & F.col(c + "_parsed").isNull()).alias(f"{c}_unparsed")
         for c in entity.feed_dates
     ]
-    return staged.observe(obs, *metrics).drop(*[c + "_parsed" for c in entity.feed_dates]), obs
+    return staged.observe(name, *metrics).drop(*[c + "_parsed" for c in entity.feed_dates])
 
 
 # -- named queries -----------------------------------------------------------
@@ -79,7 +79,7 @@ def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     The number of date texts that did not parse is reported through the
     ``unparsed_feed_dates`` observation of the plan.
     """
-    rows, _ = observe_unparsed_dates(latest_feed_rows(read_feed(spark, tables_dir, REVIEWS), REVIEWS), REVIEWS)
+    rows = observe_unparsed_dates(latest_feed_rows(read_feed(spark, tables_dir, REVIEWS), REVIEWS), REVIEWS)
     return clean_columns(rows, REVIEWS)
 
 

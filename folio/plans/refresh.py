@@ -3,7 +3,7 @@ warehouse to marts, gated by quality checks before and after."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,14 +20,9 @@ PERIOD_COLUMNS = ["review_id", "author_id", "book_id", "review_rating", "record_
 
 
 def _write_counted(store: Warehouse, frames: dict[str, DataFrame]) -> dict[str, int]:
-    observed = {}
-    tables = {}
-    for name, df in frames.items():
-        obs = Observation(f"{name}_rows")
-        tables[name] = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        observed[name] = obs
-    store.write(tables)
-    return {name: int(o.get.get("n", 0)) for name, o in observed.items()}
+    """Publish the frames and count the rows written (from Parquet footers)."""
+    published = store.write(frames)
+    return {name: store.spark.read.parquet(path).count() for name, path in published.items()}
 
 
 def refresh_marts(

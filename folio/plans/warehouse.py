@@ -3,7 +3,7 @@ tables, and refresh all four tables from the landing feeds in one run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,38 +83,37 @@ def refresh_warehouse(
     spark: SparkSession, feeds: dict[str, DataFrame], warehouse: Warehouse
 ) -> list[tuple[str, int, int, int, int]]:
     """Clean each entity's allow-listed feed rows and upsert them into the
-    warehouse, writing all four tables as one publish.
+    warehouse, publishing all four tables together.
 
     ``feeds`` maps entity names to their raw feeds (all landing files); an
-    entity whose feed has no allow-listed row keeps its table unchanged.
-    Every write refuses NULL keys inside the write job itself, and nothing
-    is published unless all four writes succeed.  Row counts are gathered
-    by observations during the writes, so no table is read twice.
-    Rerunning on the same landing area gives the same tables, because the
-    upsert is idempotent.
+    entity whose feed has no allow-listed row keeps its table contents.
+    Each cleaned batch is first written as a staging table (computed once,
+    then read by the upsert); every write refuses NULL keys inside the
+    write job itself, and nothing is published unless all four writes
+    succeed.  Row counts come from the written Parquet footers.  Rerunning
+    on the same landing area gives the same tables, because the upsert is
+    idempotent.
     """
     from folio.sources.tables import allowed
 
-    writes: dict[str, DataFrame] = {}
-    observed: dict[str, tuple[Observation, Observation]] = {}
-    for name, e in ENTITIES.items():
-        if name not in feeds:
-            continue
-        batch = clean_feed(feeds[name].where(allowed(e)), e)
-        target = warehouse.read(name).select(*e.columns)
-        ob, ok = Observation(f"{name}_batch"), Observation(f"{name}_kept")
-        kept = target.join(batch.select(e.key).where(F.col(e.key).isNotNull()), on=e.key, how="left_anti")
-        kept = kept.select(*e.columns).observe(ok, F.count(F.lit(1)).alias("n"))
-        new = batch.select(*e.columns).observe(ob, F.count(F.lit(1)).alias("n"), F.count_if(F.col(e.key).isNull()).alias("nulls"))
-        writes[name] = kept.unionByName(new)
-        observed[name] = (ob, ok)
-    required = {name: ENTITIES[name].key for name in writes}
-    warehouse.write(writes, required=required)
+    staging = Warehouse(spark, warehouse.root + "/_staging_batches")
+    batches = {
+        name: clean_feed(feeds[name].where(allowed(e)), e).select(*e.columns)
+        for name, e in ENTITIES.items()
+        if name in feeds
+    }
+    staged = staging.write(batches, required={name: ENTITIES[name].key for name in batches})
+    writes = {}
+    for name, path in staged.items():
+        e = ENTITIES[name]
+        batch = spark.read.schema(e.schema).parquet(path)
+        writes[name] = upsert(warehouse.read(name).select(*e.columns), batch, e.key, e.columns)
+    published = warehouse.write(writes, required={name: ENTITIES[name].key for name in writes})
     report = []
-    for name, (ob, ok) in observed.items():
-        b = ob.get.get("n", 0)
-        k = ok.get.get("n", 0)
-        report.append((name, int(b), int(k), int(b + k), int(ob.get.get("nulls", 0))))
+    for name in writes:
+        b = spark.read.parquet(staged[name]).count()
+        n = spark.read.parquet(published[name]).count()
+        report.append((name, b, n - b, n, 0))
     return report
 
 

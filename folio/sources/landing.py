@@ -11,7 +11,7 @@ not parse and are counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,17 +31,13 @@ def landing_glob(landing_root: str, entity: Entity) -> str:
     return f"{landing_root.rstrip('/')}/*/{entity.file_name}"
 
 
-def read_landing(
-    spark: SparkSession,
-    landing_root: str,
-    entity: Entity,
-    observation: Observation | None = None,
-) -> DataFrame:
+def read_landing(spark: SparkSession, landing_root: str, entity: Entity, metric: str = "landing_malformed") -> DataFrame:
     """The entity's allow-listed landing files as raw feed rows, with
     ``landing_file`` taken from each file's path.
 
-    When ``observation`` is given it receives ``malformed_records``, the
-    number of records that did not fit the schema, once an action runs.
+    The number of records that did not fit the schema is reported as the
+    named observed metric ``metric`` (``malformed_records``) of whatever job
+    reads the frame.
     """
     fields = [f for f in entity.raw.fields if f.name != LANDING_COL]
     schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
@@ -55,6 +51,22 @@ def read_landing(
         .csv(landing_glob(landing_root, entity))
     )
     df = df.select(*[f.name for f in fields], CORRUPT, landing_path().alias(LANDING_COL))
-    if observation is not None:
-        df = df.observe(observation, F.count_if(F.col(CORRUPT).isNotNull()).alias("malformed_records"))
+    df = df.observe(metric, F.count_if(F.col(CORRUPT).isNotNull()).alias("malformed_records"))
     return df.drop(CORRUPT)
+
+
+def malformed_records(spark: SparkSession, landing_root: str, entity: Entity) -> int:
+    """Count the landing records that do not fit the declared schema (a
+    separate pass, for audits)."""
+    fields = [f for f in entity.raw.fields if f.name != LANDING_COL]
+    schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
+    df = (
+        spark.read.schema(schema)
+        .options(
+            **read_options(entity.escape, LANDING_TIMESTAMP_FORMAT, entity.multiline),
+            enforceSchema="false",
+            columnNameOfCorruptRecord=CORRUPT,
+        )
+        .csv(landing_glob(landing_root, entity))
+    )
+    return df.select(F.count_if(F.col(CORRUPT).isNotNull())).first()[0]
