@@ -38,11 +38,13 @@ def feed_date_from_tokens(toks: Column) -> Column:
     year = _number(F.get(toks, 5))
     hms = F.split(F.get(toks, 3), ":", -1)
     fields = [_number(F.get(hms, i)) for i in range(3)]
-    ok = (F.size(hms) == 3) & (month > 0) & year.between(1, 9999)
-    # the text form is parsed by Spark's own calendar-aware cast, which
-    # rejects impossible days, hours above 23 and minutes or seconds above 59
-    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", year, month.cast("int"), day, *fields)
-    return F.when(F.coalesce(ok, F.lit(False)), text.try_cast("timestamp_ntz"))
+    hour, minute, second = fields
+    # try_make_timestamp_ntz rejects impossible days, hours above 23 and
+    # minutes above 59 by returning NULL; it reads second 60 as the next
+    # minute, so seconds are bounded here
+    ok = (F.size(hms) == 3) & (month > 0) & year.between(1, 9999) & (second <= 59)
+    made = F.try_make_timestamp_ntz(year, month.cast("int"), day, hour, minute, second.cast("decimal(16,6)"))
+    return F.when(F.coalesce(ok, F.lit(False)), made)
 
 
 def parse_feed_date(c: Column | str) -> Column:
