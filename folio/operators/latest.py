@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,8 +17,9 @@ def latest_per_key(df: DataFrame, key: str, version: str, ties: str = "all") ->
     and the join is split by adaptive execution if one (key, version) pair
     is hot.  Column order is preserved.
 
-    ``ties='one'`` keeps exactly one whole row per key: the tied rows are
-    ordered by all remaining columns and the first is taken.
+    ``ties='one'`` keeps exactly one whole row per key: the greatest
+    (version, remaining columns...) tuple, as a two-phase maximum over a
+    struct, so a hot key is combined map-side like any other.
     """
     if ties not in ("all", "one"):
         raise ValueError("ties must be 'all' or 'one'")
@@ -26,14 +27,6 @@ def latest_per_key(df: DataFrame, key: str, version: str, ties: str = "all") ->
     if ties == "all":
         newest = live.groupBy(key).agg(F.max(version).alias(version))
         return live.join(newest, on=[key, version], how="left_semi")
-    # one row per key: a bounded top-1 per key that Spark evaluates with a
-    # partial WindowGroupLimit before the shuffle
     rest = [c for c in df.columns if c not in (key, version)]
-    order = [F.col(version).desc()] + [F.col(c).asc_nulls_first() for c in rest if _orderable(df, c)]
-    w = Window.partitionBy(key).orderBy(*order)
-    return live.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def _orderable(df: DataFrame, c: str) -> bool:
-    t = df.schema[c].dataType.typeName()
-    return t not in ("map", "variant")
+    best = live.groupBy(key).agg(F.max(F.struct(version, *rest)).alias("_best"))
+    return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
