@@ -12,11 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from folio.operators import leaderboard, overlap
 from folio.schemas import AUTHORS, BOOKS
-from folio.sources.warehouse import Warehouse
 
 DEFAULT_START = dt.datetime(2020, 2, 1)
 DEFAULT_END = dt.datetime(2020, 2, 28)

@@ -4,10 +4,9 @@ warehouse to marts, gated by quality checks before and after."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.operators.quality import require, row_counts
+from folio.operators.quality import QualityCheckFailed, require, row_counts
 from folio.operators.topk import in_period
 from folio.plans import marts as M
 from folio.plans.warehouse import open_warehouse, refresh_warehouse, warehouse_state
@@ -65,8 +64,6 @@ def refresh_marts(
     report = [(name, counts[name], counts[name] > 0) for name in M.LEADERBOARDS]
     failed = [name for name, _, ok in report if not ok]
     if failed:
-        from folio.operators.quality import QualityCheckFailed
-
         raise QualityCheckFailed("quality_marts", failed)
     return {name: counts[name] for name in M.MART_NAMES}
 

@@ -4,14 +4,13 @@ tables, and refresh all four tables from the landing feeds in one run."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.operators import upsert, upsert_newer_only
 from folio.plans import sqltext as _sql
 from folio.plans.clean import clean_feed
 from folio.schemas import AUTHORS, BOOKS, ENTITIES, REVIEWS, USERS, VERSION_COL, Entity
-from folio.sources.tables import read_feed, read_store
+from folio.sources.tables import allowed, read_feed, read_store, read_table
 from folio.sources.warehouse import Warehouse
 from folio.sources.workdir import run_dir
 
@@ -94,8 +93,6 @@ def refresh_warehouse(
     on the same landing area gives the same tables, because the upsert is
     idempotent.
     """
-    from folio.sources.tables import allowed
-
     staging = Warehouse(spark, warehouse.root + "/_staging_batches")
     batches = {
         name: clean_feed(feeds[name].where(allowed(e)), e).select(*e.columns)
@@ -127,8 +124,6 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh all four warehouse tables from the landing feeds in one run,
     writing them under a fresh folder of the shared directory, and report
     per-table counts (batch rows, kept rows, rows written, NULL keys)."""
-    from folio.sources.tables import read_table
-
     wh = open_warehouse(spark, tables_dir, run_dir(spark, "warehouse_refresh") + "/warehouse")
     feeds = {name: read_table(spark, tables_dir, e.feed_table) for name, e in ENTITIES.items()}
     report = refresh_warehouse(spark, feeds, wh)
