@@ -1,47 +1,77 @@
-"""Graph operators over bipartite user-book links."""
+"""Connected components and co-occurring pairs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from folio.sources.workdir import stored
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
-    """Connected components of a bipartite graph given as distinct
-    (``left``, ``right``) links.  Returns one row per ``right`` node with
-    ``component_id`` = the smallest ``right`` id of its component.
 
-    Minimum-label propagation: every left node takes the smallest label of
-    its right neighbours, every right node the smallest label of its left
-    neighbours, until no label changes.  Each half-round is an equi-join
-    of the links with a one-row-per-node label table followed by a
-    two-phase minimum, so a node with very many links is split by the
-    partial aggregation (and by adaptive skew handling in the join).
-    Label tables are checkpointed every round to cut the lineage; only one
-    changed-label count per round reaches the driver.
+def connected_components(edges: DataFrame, a: str, b: str, work: str) -> DataFrame:
+    """Connected components of the undirected graph of ``edges`` (``a``,
+    ``b``): one row per node with ``component``, a node that stands for all
+    of its component.
+
+    Each round gives every node a random rank, lets it follow the least
+    ranked among itself and its neighbours, and shrinks the graph to the
+    nodes that were followed.  The graph loses a constant share of its nodes
+    per round, whatever its shape, so rounds grow with the logarithm of its
+    size.  At the end the choices are traced back.  Each round's tables are
+    written to the folder ``work``, so that a hub's join is split by its
+    measured size and a lost executor costs no more than its own tasks.
+
+    Rows with a NULL end are left out; a node linked only to itself, and so
+    an empty table, gives no rows.
     """
-    edges = edges.select(left, right).distinct().checkpoint()
-    labels_l = edges.groupBy(left).agg(F.min(right).alias("label")).checkpoint()
-    labels_r = None
-    for _ in range(max_rounds):
-        labels_r = (
-            edges.join(labels_l, on=left, how="inner").groupBy(right).agg(F.min("label").alias("label")).checkpoint()
-        )
-        new_l = (
-            edges.join(labels_r, on=right, how="inner").groupBy(left).agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = (
-            new_l.join(labels_l.withColumnRenamed("label", "_old"), on=left, how="inner")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+    ends = [F.least("_u", "_v").alias("u"), F.greatest("_u", "_v").alias("v")]
+
+    def links(df: DataFrame, u: str, v: str) -> DataFrame:
+        return df.select(F.col(u).alias("_u"), F.col(v).alias("_v")).where("_u != _v").select(*ends).distinct()
+
+    kind = edges.schema[a].dataType
+    chosen: list[DataFrame] = []
+    left = stored(links(edges, a, b), f"{work}/links_0")
+    while not left.isEmpty():
+        n = len(chosen)
+        # an edge offers both of its ends the lesser ranked of the two
+        ranked = F.least(*[F.struct(F.xxhash64(c, F.lit(n)).alias("rank"), F.col(c).alias("node")) for c in ("u", "v")])
+        offers = left.select(F.explode(F.array("u", "v")).alias("node"), ranked.alias("least"))
+        follow = stored(
+            offers.groupBy("node").agg(F.min("least").alias("least")).select(
+                "node", F.col("least.node").alias("component")
+            ),
+            f"{work}/follow_{n}",
         )
-        labels_l = new_l
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels_r.select(right, F.col("label").alias("component_id"))
+        to_u = follow.select(F.col("node").alias("u"), F.col("component").alias("cu"))
+        to_v = follow.select(F.col("node").alias("v"), F.col("component").alias("cv"))
+        chosen.append(follow)
+        left = stored(links(left.join(to_u, "u").join(to_v, "v"), "cu", "cv"), f"{work}/links_{n + 1}")
+    if not chosen:
+        none = T.StructType([T.StructField("node", kind), T.StructField("component", kind)])
+        return edges.sparkSession.createDataFrame([], none)
+    found = chosen.pop()
+    for follow in reversed(chosen):
+        later = found.select(F.col("node").alias("component"), F.col("component").alias("_last"))
+        last = F.coalesce("_last", "component").alias("component")
+        found = follow.join(later, "component", "left").select("node", last)
+    return found
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str, work: str) -> DataFrame:
+    """Connected components of a bipartite graph given as (``left``,
+    ``right``) links with integer ids.  Returns one row per ``right`` node
+    with ``component_id`` = the smallest ``right`` id of its component."""
+    links = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
+    node = {side: F.concat(F.lit(side + ":"), F.col(c).cast("string")) for side, c in (("l", left), ("r", right))}
+    found = connected_components(links.select(node["l"].alias("a"), node["r"].alias("b")), "a", "b", work + "/graph")
+    rights = found.where(F.col("node").startswith("r:")).select(
+        F.substring("node", 3, 20).cast(edges.schema[right].dataType).alias(right), "component"
+    )
+    rights = stored(rights, work + "/rights")
+    least = stored(rights.groupBy("component").agg(F.min(right).alias("component_id")), work + "/least")
+    return rights.join(least, "component").select(right, "component_id")
 
 
 def co_occurring_pairs(links: DataFrame, group: str, item: str, max_items: int, min_common: int) -> DataFrame:

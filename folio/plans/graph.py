@@ -10,23 +10,24 @@ from folio.operators.graph import bipartite_components, co_occurring_pairs
 from folio.plans import sqltext as _sql
 from folio.plans.warehouse import upserted
 from folio.schemas import REVIEWS
+from folio.sources.workdir import run_dir
 
 
 def reader_links(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull()).select("user_id", "book_id")
 
 
-def book_components(reviews: DataFrame) -> DataFrame:
+def book_components(reviews: DataFrame, work: str) -> DataFrame:
     """Per book: the smallest book id of its component and the number of
-    books in the component."""
-    comp = bipartite_components(reader_links(reviews), "user_id", "book_id")
+    books in the component.  ``work`` is a new folder for the tables between."""
+    comp = bipartite_components(reader_links(reviews), "user_id", "book_id", work)
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_books"))
     return comp.join(sizes, on="component_id", how="inner").select("book_id", "component_id", "component_books")
 
 
 def reader_book_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books grouped into communities connected through shared readers."""
-    return book_components(upserted(spark, tables_dir, REVIEWS))
+    return book_components(upserted(spark, tables_dir, REVIEWS), run_dir(spark, "reader_book_components"))
 
 
 def co_reviewed_book_pairs(

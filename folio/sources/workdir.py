@@ -8,11 +8,10 @@ session without that setting falls back to a fresh local temporary folder
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -21,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     if d:
         return d.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     d = tempfile.mkdtemp(prefix="folio-")
     spark.sparkContext.setCheckpointDir(d)
@@ -29,9 +28,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared directory."""
-    base = shared_dir(spark)
-    path = f"{base}/folio/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a fresh folder for one run of ``job`` under the shared
+    directory; Spark makes the folder when it first writes there."""
+    return f"{shared_dir(spark)}/folio/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back, which cuts
+    its lineage and lets the planner see its true size."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,6 +4,7 @@ reference SQL for co-reviewed pairs."""
 from folio.operators.graph import bipartite_components, co_occurring_pairs
 from folio.plans import graph, warehouse
 from folio.schemas import REVIEWS
+from folio.sources.workdir import run_dir
 from tests.compare import assert_same, duck
 
 
@@ -33,10 +34,15 @@ def union_find(links):
 
 def test_components_on_built_chain(spark):
     # a long chain u1-b1-u2-b2-... plus a separate pair and a repeated link
-    links = [(i, i) for i in range(1, 30)] + [(i + 1, i) for i in range(1, 29)] + [(100, 500), (100, 500)]
+    links = [(i, i) for i in range(1, 1001)] + [(i + 1, i) for i in range(1, 1000)] + [(2000, 5000), (2000, 5000)]
     df = spark.createDataFrame(links, "user_id bigint, book_id bigint")
-    got = {r.book_id: r.component_id for r in bipartite_components(df, "user_id", "book_id").collect()}
-    assert got == {**{i: 1 for i in range(1, 30)}, 500: 500}
+    got = {r.book_id: r.component_id for r in bipartite_components(df, "user_id", "book_id", run_dir(spark, "chain")).collect()}
+    assert got == {**{i: 1 for i in range(1, 1001)}, 5000: 5000}
+
+
+def test_components_of_no_links(spark):
+    df = spark.createDataFrame([(1, None), (None, 2)], "user_id bigint, book_id bigint")
+    assert bipartite_components(df, "user_id", "book_id", run_dir(spark, "none")).collect() == []
 
 
 def test_components_match_union_find(spark, sf001):
