@@ -22,7 +22,7 @@ PARAGRAPH = r"[^\n]{40,}?[.!?](?=\s)|[^\n]+"
 #: Cells of the sketch that is written out as a fingerprint.
 CELLS = 16
 #: Cells that each digest is added to.
-HASHES = 3
+HASHES = 2
 
 
 def digests(text: Column) -> Column:
@@ -53,9 +53,10 @@ def _signed(keys: str, n: int) -> Column:
     return F.transform(keys, lambda k: F.struct(k.alias("digest"), F.lit(n).alias("n")))
 
 
-def differences(pairs: DataFrame, key: str, work: str, cells_per_digest: int = 64) -> DataFrame:
-    """For each row of ``pairs`` (a unique ``key`` and the digest arrays ``a``
-    and ``b``) the number ``differ`` of digests that only one side has.
+def differences(pairs: DataFrame, keys: list[str], work: str, cells_per_digest: int = 64) -> DataFrame:
+    """For each row of ``pairs`` (unique ``keys`` and the digest arrays ``a``
+    and ``b``) the number ``differ`` of digests that only one side has.  If
+    ``pairs`` are partitioned by one of the keys, their cells never move.
 
     Both sketches have ``cells_per_digest`` cells for each digest; only cells in
     use take up space.  Subtracting and peeling gives digests back; if their
@@ -66,24 +67,24 @@ def differences(pairs: DataFrame, key: str, work: str, cells_per_digest: int = 6
     while True:
         size = (F.size("a") + F.size("b")) * cells_per_digest * 8**attempt + attempt
         both = F.concat(_signed("a", 1), _signed("b", -1))
-        entries = left.select(key, size.cast("long").alias("size"), F.explode(both).alias("e"))
-        entries = entries.select(key, "e.digest", "e.n", F.explode(F.array(*cells_of(F.col("e.digest"), F.col("size")))).alias("cell"))
-        cells = entries.groupBy(key, "cell").agg(
+        entries = left.select(*keys, size.cast("long").alias("size"), F.explode(both).alias("e"))
+        entries = entries.select(*keys, "e.digest", "e.n", F.explode(F.array(*cells_of(F.col("e.digest"), F.col("size")))).alias("cell"))
+        cells = entries.groupBy(*keys, "cell").agg(
             F.sum("n").alias("n"), F.expr("bit_xor(digest)").alias("digest"), F.expr("bit_xor(xxhash64(digest))").alias("check")
         )
-        peeled = cells.where((F.abs("n") == 1) & (F.xxhash64("digest") == F.col("check"))).groupBy(key, "digest").agg(F.first("n").alias("n"))
-        found = peeled.groupBy(key).agg(F.count("*").alias("differ"), F.expr("bit_xor(digest)").alias("got"))
-        total = reduce(Column.bitwiseXOR, [F.aggregate(c, F.lit(0).cast("long"), lambda x, k: x.bitwiseXOR(k)) for c in ("a", "b")])
-        checked = left.select(key, total.alias("want")).join(found, key, "left").select(
-            key, F.coalesce("differ", F.lit(0)).alias("differ"), (F.coalesce("got", F.lit(0)) == F.col("want")).alias("ok")
+        peeled = cells.where((F.abs("n") == 1) & (F.xxhash64("digest") == F.col("check"))).groupBy(*keys, "digest").agg(F.first("n").alias("n"))
+        found = peeled.groupBy(*keys).agg(F.count("*").alias("differ"), F.expr("bit_xor(xxhash64(digest))").alias("got"))
+        total = reduce(Column.bitwiseXOR, [F.aggregate(c, F.lit(0).cast("long"), lambda x, k: x.bitwiseXOR(F.xxhash64(k))) for c in ("a", "b")])
+        checked = left.select(*keys, total.alias("want")).join(found, keys, "left").select(
+            *keys, F.coalesce("differ", F.lit(0)).alias("differ"), (F.coalesce("got", F.lit(0)) == F.col("want")).alias("ok")
         )
         checked = stored(checked, f"{work}/peeled_{attempt}")
-        good = checked.where("ok").select(key, "differ")
+        good = checked.where("ok").select(*keys, "differ")
         done = good if done is None else done.unionByName(good)
-        failed = checked.where("NOT ok").select(key)
+        failed = checked.where("NOT ok").select(*keys)
         if failed.isEmpty():
             return done
-        left, attempt = pairs.join(failed, key, "left_semi"), attempt + 1
+        left, attempt = pairs.join(failed, keys, "left_semi"), attempt + 1
 
 
 def likeness(a: Column, b: Column, differ: Column) -> Column:
@@ -138,11 +139,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         work + "/versions",
     )
     sides = {"edited": "changed", "next": "next_digests"}
-    found = made
-    for name, other in sides.items():
-        differ = differences(made.select("doc_id", F.col("own").alias("a"), F.col(other).alias("b")), "doc_id", f"{work}/{name}")
-        found = found.join(differ.withColumnRenamed("differ", f"_{name}"), "doc_id")
-    return found.select(
+    both = F.array(*[F.struct(F.lit(n).alias("with"), F.col("own").alias("a"), F.col(c).alias("b")) for n, c in enumerate(sides.values())])
+    # cells take up more memory than their digests: smaller partitions keep them off the disk
+    parts = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = made.select("doc_id", "own", *sides.values()).repartition(parts, "doc_id")
+    pairs = dealt.select("doc_id", F.explode(both).alias("p"))
+    differ = differences(pairs.select("doc_id", "p.*"), ["doc_id", "with"], work)
+    near = differ.groupBy("doc_id").pivot("with", [0, 1]).agg(F.first("differ")).toDF("doc_id", *sides)
+    return made.join(near, "doc_id").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        *[likeness(F.size("own"), F.size(other), F.col(f"_{name}")).alias(f"near_{name}") for name, other in sides.items()],
+        *[likeness(F.size("own"), F.size(c), F.col(k)).alias(f"near_{k}") for k, c in sides.items()],
     )
