@@ -39,12 +39,12 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def require(report: DataFrame, gate: str, name_col: str = "table_name") -> DataFrame:
     """Stop the run when any row of a check report has ``passed`` false.
-    The report is one row per table, so collecting it is cheap."""
-    rows = report.select(name_col, "passed").collect()
-    failed = [r[0] for r in rows if not r[1]]
+    The report has one row per table; it is collected once and returned."""
+    rows = report.collect()
+    failed = [r[name_col] for r in rows if not r["passed"]]
     if failed:
         raise QualityCheckFailed(gate, failed)
-    return report
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:

@@ -1,26 +1,16 @@
 """Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
 
-Distinct counts and quantiles use Spark's built-in DataSketches
-aggregates (HLL and KLL), whose buffers grow with the number of distinct
-values only up to a fixed bound, so a very large group costs no more
-memory than the bound while small groups stay small.  Heavy hitters use
-the Misra-Gries summary, computed per partition and merged by key.
+All use Spark's built-in sketch aggregates, whose buffers grow with the number
+of distinct values only up to a fixed bound, so a very large group costs no
+more memory than the bound while small groups stay small.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# the per-partition summary below runs in Python workers; ship its code with
-# each task so workers need not have this package installed
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, lg_k: int = 12, alias: str = "approx_distinct") -> DataFrame:
@@ -51,56 +41,20 @@ def approx_quantiles(
     return sketches.select(*cols)
 
 
-# -- heavy hitters ------------------------------------------------------------------
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("item", T.LongType(), True),
-        T.StructField("count", T.LongType(), False),
-        T.StructField("is_total", T.BooleanType(), False),
-    ]
-)
-
-
-def misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's ``item`` column with at most
-    ``counters`` counters, plus one row with the partition's item total.
-    Each counter undercounts its item by at most total / (counters + 1)."""
-    summary = pd.Series(dtype="int64")
-    total = 0
-    for pdf in batches:
-        items = pdf["item"].dropna().astype("int64")
-        total += len(items)
-        summary = summary.add(items.value_counts(), fill_value=0)
-        if len(summary) > counters:
-            # subtract the (counters+1)-th largest count from every counter
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({"item": summary.index.astype("int64"), "count": summary.values.astype("int64")})
-    out["is_total"] = False
-    totals = pd.DataFrame({"item": [None], "count": [total], "is_total": [True]})
-    yield pd.concat([out, totals], ignore_index=True)
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """Items of non-NULL ``column`` holding at least ``share`` of the rows,
-    found in one pass with ``ceil(1 / error)`` counters per partition.
+    """Items of non-NULL ``column`` holding at least ``share`` of the rows, from
+    one aggregate that also counts the rows.
 
-    Per-partition summaries are summed by item: every counter undercounts
-    by at most ``error`` of the rows, so reporting items whose summed count
-    reaches ``share - error`` of the rows keeps every true heavy hitter and
-    no item below ``share - 2 * error``.  ``approx_count`` is within
-    ``error`` of the rows of the exact count.
+    The frequent-items sketch overcounts an item by at most 3.5 rows in as many
+    as it has slots, so every true heavy hitter is reported, none with less than
+    ``share - error`` of the rows, and ``approx_count`` is within ``error`` of
+    them.
     """
-    counters = int(-(-1 // error))
-    summaries = df.select(F.col(column).cast("long").alias("item")).mapInPandas(
-        lambda it: misra_gries(it, counters), SUMMARY_SCHEMA
-    )
-    total = summaries.where("is_total").agg(F.sum("count"))
-    merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("approx_count"))
-    return merged.where(F.col("approx_count") >= F.lit(share - error) * total.scalar()).select(
-        F.col("item").alias(column), "approx_count"
-    )
+    tracked = math.ceil(3.5 / error)
+    top = F.expr(f"approx_top_k({column}, {math.ceil(1 / (share - error))}, {tracked})")
+    found = df.where(F.col(column).isNotNull()).agg(top.alias("_top"), F.count("*").alias("_n"))
+    items = found.select("_n", F.explode("_top").alias("_i")).where(F.col("_i.count") >= share * F.col("_n"))
+    return items.select(F.col("_i.item").alias(column), F.col("_i.count").alias("approx_count"))
 
 
 def stratified_sample(df: DataFrame, fraction: float, seed: int, columns: list[str]) -> DataFrame:

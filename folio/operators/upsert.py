@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, key: str, columns: list[str] | None = None, ids: DataFrame | None = None) -> DataFrame:
     """Replace every target row whose ``key`` occurs in ``batch`` by the
     batch rows of that key.
 
@@ -15,10 +15,11 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, columns: list[str] | N
     version is older, and replaces the stored row whole, NULLs included.
     Columns are matched by name and returned in ``columns`` order (the
     target's by default).  Applying the same batch twice gives the same
-    result.
+    result.  ``ids`` may give the batch's keys from a cheaper source than
+    ``batch``, so that a long plan isn't run twice.
     """
     columns = columns or target.columns
-    kept = target.join(batch.select(key).where(F.col(key).isNotNull()), on=key, how="left_anti")
+    kept = target.join((batch if ids is None else ids).select(key).where(F.col(key).isNotNull()), on=key, how="left_anti")
     return kept.select(*columns).unionByName(batch.select(*columns))
 
 

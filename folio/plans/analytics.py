@@ -287,7 +287,7 @@ def author_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # " (<series>, #<n>)" at the very end of a title
-SERIES_SUFFIX = r"^ \(([^)]+), #([0-9]+)\)$"
+SERIES_SUFFIX = r"^ \(([^)]+), #([0-9]+)\)\z"
 
 
 def series(books: DataFrame) -> DataFrame:

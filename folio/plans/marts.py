@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import leaderboard, overlap
-from folio.schemas import AUTHORS, BOOKS
+from folio.plans.warehouse import as_table, upserted
+from folio.schemas import AUTHORS, BOOKS, REVIEWS
 
 DEFAULT_START = dt.datetime(2020, 2, 1)
 DEFAULT_END = dt.datetime(2020, 2, 28)
@@ -96,9 +97,6 @@ def build_marts(
 
 
 def _state(spark: SparkSession, tables_dir: str):
-    from folio.plans.warehouse import upserted
-    from folio.schemas import REVIEWS
-
     return (
         upserted(spark, tables_dir, REVIEWS),
         upserted(spark, tables_dir, AUTHORS),
@@ -109,37 +107,37 @@ def _state(spark: SparkSession, tables_dir: str):
 def popular_authors_review_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most reviewed authors of the default period, with their attributes."""
     r, a, _ = _state(spark, tables_dir)
-    return authors_by_count(r, a)
+    return as_table(spark, "popular_authors_review_count", authors_by_count(r, a))
 
 
 def popular_authors_average_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best rated authors of the default period by mean review rating."""
     r, a, _ = _state(spark, tables_dir)
-    return authors_by_rating(r, a)
+    return as_table(spark, "popular_authors_average_rating", authors_by_rating(r, a))
 
 
 def best_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors on both author leaderboards of the default period."""
     r, a, _ = _state(spark, tables_dir)
-    return best_of(authors_by_rating(r, a), authors_by_count(r, a), "authors")
+    return as_table(spark, "best_authors", best_of(authors_by_rating(r, a), authors_by_count(r, a), "authors"))
 
 
 def popular_books_review_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most reviewed books of the default period, with their attributes."""
     r, _, b = _state(spark, tables_dir)
-    return books_by_count(r, b)
+    return as_table(spark, "popular_books_review_count", books_by_count(r, b))
 
 
 def popular_books_average_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best rated books of the default period by mean review rating."""
     r, _, b = _state(spark, tables_dir)
-    return books_by_rating(r, b)
+    return as_table(spark, "popular_books_average_rating", books_by_rating(r, b))
 
 
 def best_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books on both book leaderboards of the default period."""
     r, _, b = _state(spark, tables_dir)
-    return best_of(books_by_rating(r, b), books_by_count(r, b), "books")
+    return as_table(spark, "best_books", best_of(books_by_rating(r, b), books_by_count(r, b), "books"))
 
 
 # -- reference SQL (DuckDB) stating what each mart returns ---------------------

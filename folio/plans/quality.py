@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.dates import parse_feed_dates
-from folio.operators.quality import column_profile, duplicate_keys, row_counts, union_all
+from folio.operators.quality import column_profile, duplicate_keys, require, row_counts, union_all
 from folio.plans import marts as _marts
 from folio.plans import sqltext as _sql
 from folio.plans.clean import latest_feed_rows
@@ -17,18 +17,18 @@ from folio.sources.tables import read_feed, read_table
 
 def quality_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate report: every warehouse table (after this run's upserts) must
-    hold a row.  Pass the report to ``operators.quality.require`` to stop a
-    run on failure."""
-    return row_counts(warehouse_state(spark, tables_dir))
+    hold a row, or the run stops."""
+    return require(row_counts(warehouse_state(spark, tables_dir)), "quality_warehouse")
 
 
 def quality_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gate report: each of the four leaderboards, default period, must hold a row."""
+    """Gate report: each of the four leaderboards, default period, must hold a
+    row, or the run stops."""
     r = upserted(spark, tables_dir, REVIEWS)
     a = upserted(spark, tables_dir, ENTITIES["authors"])
     b = upserted(spark, tables_dir, ENTITIES["books"])
     boards = _marts.build_marts(r, a, b)
-    return row_counts({name: boards[name] for name in _marts.LEADERBOARDS})
+    return require(row_counts({name: boards[name] for name in _marts.LEADERBOARDS}), "quality_marts")
 
 
 def required_keys_report(feeds: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
@@ -54,9 +54,10 @@ def required_keys_report(feeds: dict[str, DataFrame], tables: dict[str, DataFram
 
 
 def quality_required_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NULL-key check of the four warehouse tables before they are written."""
+    """NULL-key check of the four warehouse tables before they are written; a NULL
+    key in one stops the run."""
     feeds = {name: read_feed(spark, tables_dir, e) for name, e in ENTITIES.items()}
-    return required_keys_report(feeds, warehouse_state(spark, tables_dir))
+    return require(required_keys_report(feeds, warehouse_state(spark, tables_dir)), "quality_required_keys")
 
 
 def quality_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

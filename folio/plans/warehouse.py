@@ -4,6 +4,7 @@ tables, and refresh all four tables from the landing feeds in one run."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.operators import upsert, upsert_newer_only
@@ -23,7 +24,21 @@ def cleaned(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
 def upserted(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
     """The entity's warehouse table after upserting this run's batch into
     the stored table."""
-    return upsert(read_store(spark, tables_dir, entity), cleaned(spark, tables_dir, entity), entity.key, entity.columns)
+    feed = read_feed(spark, tables_dir, entity)
+    ids = feed.where(F.col(VERSION_COL).isNotNull())  # the ids that survive cleaning
+    return upsert(read_store(spark, tables_dir, entity), clean_feed(feed, entity), entity.key, entity.columns, ids)
+
+
+def as_table(spark: SparkSession, name: str, df: DataFrame, required: str | None = None) -> DataFrame:
+    """Write ``df`` as the new version of table ``name`` in a fresh warehouse
+    folder and read it back.  A NULL in column ``required`` fails the write."""
+    warehouse = Warehouse(spark, run_dir(spark, name))
+    warehouse.write({name: df}, {name: required} if required else None)
+    return warehouse.read(name)
+
+
+def _upsert_table(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
+    return as_table(spark, entity.name, upserted(spark, tables_dir, entity), entity.key)
 
 
 def warehouse_state(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -36,33 +51,29 @@ def warehouse_state(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
 
 def upsert_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors warehouse after replacing every stored row of an incoming author id."""
-    return upserted(spark, tables_dir, AUTHORS)
+    return _upsert_table(spark, tables_dir, AUTHORS)
 
 
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews warehouse after replacing every stored row of an incoming review id."""
-    return upserted(spark, tables_dir, REVIEWS)
+    return _upsert_table(spark, tables_dir, REVIEWS)
 
 
 def upsert_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books warehouse after replacing every stored row of an incoming book id."""
-    return upserted(spark, tables_dir, BOOKS)
+    return _upsert_table(spark, tables_dir, BOOKS)
 
 
 def upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users warehouse after replacing every stored row of an incoming user id."""
-    return upserted(spark, tables_dir, USERS)
+    return _upsert_table(spark, tables_dir, USERS)
 
 
 def upsert_reviews_newer_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews upsert in which an older incoming version never replaces a newer stored one."""
-    return upsert_newer_only(
-        read_store(spark, tables_dir, REVIEWS),
-        cleaned(spark, tables_dir, REVIEWS),
-        REVIEWS.key,
-        VERSION_COL,
-        REVIEWS.columns,
-    )
+    batch = as_table(spark, "reviews_batch", cleaned(spark, tables_dir, REVIEWS))  # read four times
+    merged = upsert_newer_only(read_store(spark, tables_dir, REVIEWS), batch, REVIEWS.key, VERSION_COL, REVIEWS.columns)
+    return as_table(spark, REVIEWS.name, merged, REVIEWS.key)
 
 
 # -- the refresh job -----------------------------------------------------------

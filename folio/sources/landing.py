@@ -31,6 +31,13 @@ def landing_glob(landing_root: str, entity: Entity) -> str:
     return f"{landing_root.rstrip('/')}/*/{entity.file_name}"
 
 
+def _malformed(fields: list[T.StructField]) -> list[Column]:
+    """The count of malformed records, with a digest of all fields: Spark only
+    checks the fields that a query uses."""
+    every = F.max(F.hash(*[f.name for f in fields]))
+    return [F.count_if(F.col(CORRUPT).isNotNull()).alias("malformed_records"), every.alias("digest")]
+
+
 def read_landing(spark: SparkSession, landing_root: str, entity: Entity, metric: str = "landing_malformed") -> DataFrame:
     """The entity's allow-listed landing files as raw feed rows, with
     ``landing_file`` taken from each file's path.
@@ -51,7 +58,7 @@ def read_landing(spark: SparkSession, landing_root: str, entity: Entity, metric:
         .csv(landing_glob(landing_root, entity))
     )
     df = df.select(*[f.name for f in fields], CORRUPT, landing_path().alias(LANDING_COL))
-    df = df.observe(metric, F.count_if(F.col(CORRUPT).isNotNull()).alias("malformed_records"))
+    df = df.observe(metric, *_malformed(fields))
     return df.drop(CORRUPT)
 
 
@@ -69,4 +76,4 @@ def malformed_records(spark: SparkSession, landing_root: str, entity: Entity) ->
         )
         .csv(landing_glob(landing_root, entity))
     )
-    return df.select(F.count_if(F.col(CORRUPT).isNotNull())).first()[0]
+    return df.agg(*_malformed(fields)).first()[0]

@@ -1,10 +1,9 @@
 """Stateful jobs over the landing drop stream.
 
-Every job is a ``foreachBatch`` sink over :func:`drop_stream`: batch ``n``
-reads the state version written by batch ``n - 1``, combines it with the
-drop, and writes version ``n``.  ``run`` drives the query until every
-drop present has been processed (``availableNow``) or, with a processing
-interval, keeps polling for new drops.
+Every job is a ``foreachBatch`` sink over :func:`drop_stream` that writes what
+a drop adds under the micro-batch's id, so that a replayed batch changes
+nothing.  ``run`` drives the query until every drop present has been processed
+(``availableNow``) or, with a processing interval, keeps polling for new drops.
 """
 
 from __future__ import annotations
@@ -15,30 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.operators import latest_per_key, upsert
-from folio.plans.clean import clean_columns, clean_feed
-from folio.schemas import VERSION_COL, Entity
+from folio.plans.clean import clean_columns
+from folio.schemas import LANDING_COL, VERSION_COL, Entity
 from folio.sources.tables import allowed
 from folio.streaming.drops import drop_stream
-from folio.streaming.state import EpochTable
+from folio.streaming.state import EpochTable, MergedTable
 
-VERSION = "_version"
+ORDER = "_order"
 
 
 def run(stream: DataFrame, handler, checkpoint: str, interval: str | None = None) -> None:
     """Run ``handler(batch_df, batch_id)`` over the stream.  Without an
-    interval the query processes every drop available now and stops.  The
-    micro-batch is cached while the handler runs, since handlers read it
-    more than once."""
-
-    def cached(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            handler(batch, epoch)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(cached).option("checkpointLocation", checkpoint)
+    interval the query processes every drop available now and stops."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = writer.start()
     if interval is None:
@@ -47,111 +35,58 @@ def run(stream: DataFrame, handler, checkpoint: str, interval: str | None = None
             raise RuntimeError(str(query.exception()))
 
 
-# -- upsert per drop -----------------------------------------------------------
-
-
-def stream_upsert(
-    spark: SparkSession,
-    landing_root: str,
-    entity: Entity,
-    initial: DataFrame,
-    state_root: str,
-    checkpoint: str,
-    interval: str | None = None,
-) -> EpochTable:
-    """Clean each drop on its own and upsert it into the entity's table,
-    which is rewritten after every drop.  A drop carrying an older version
-    still replaces the stored rows of its ids (type-1 upsert)."""
-    table = EpochTable(spark, state_root, initial.select(*entity.columns))
+def _keep_drops(
+    spark: SparkSession, landing_root: str, entity: Entity, order, table: MergedTable, checkpoint: str, interval: str | None
+) -> MergedTable:
+    """Clean the rows of each drop once and add them to ``table``."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        cleaned = clean_feed(batch.where(allowed(entity)), entity)
-        table.write(epoch, upsert(table.before(epoch), cleaned, entity.key, entity.columns))
+        rows = batch.where(allowed(entity) & F.col(entity.key).isNotNull() & F.col(VERSION_COL).isNotNull())
+        table.write(epoch, clean_columns(rows.withColumn(ORDER, order), entity, keep=(ORDER,)))
 
     run(drop_stream(spark, landing_root, entity), handle, checkpoint, interval)
     return table
 
 
-# -- latest version across drops -------------------------------------------------
-
-
-def latest_state_schema(entity: Entity) -> T.StructType:
-    return T.StructType(entity.schema.fields + [T.StructField(VERSION, T.TimestampNTZType(), True)])
-
-
-def merge_latest(state: DataFrame, drop_rows: DataFrame, entity: Entity) -> DataFrame:
-    """New latest-version state: for each id keep the rows at the greatest
-    version seen so far.  A newer drop version replaces, an equal one adds
-    tied rows, an older one is ignored.  ``drop_rows`` are cleaned rows
-    with their full-precision version in ``_version``."""
-    return latest_per_key(state.unionByName(drop_rows), entity.key, VERSION)
-
-
-def stream_latest(
+def stream_upsert(
     spark: SparkSession,
     landing_root: str,
     entity: Entity,
+    initial: DataFrame,
     state_root: str,
     checkpoint: str,
     interval: str | None = None,
-    on_batch=None,
-) -> EpochTable:
-    """Keep the latest version of every record across the drop stream as a
-    continuously updated table.  Versions are compared at full precision
-    (kept in ``_version``); the visible time is cut to milliseconds as in
-    batch cleaning.  ``on_batch(previous, new, drop_ids, epoch)`` may
-    maintain further tables from each change."""
-    schema = latest_state_schema(entity)
-    table = EpochTable(spark, state_root, spark.createDataFrame([], schema))
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.where(allowed(entity) & F.col(entity.key).isNotNull() & F.col(VERSION_COL).isNotNull())
-        # every row of the drop is cleaned and competes with the stored rows in
-        # one latest-per-key pass; superseded rows of the drop fall out there
-        cleaned = clean_columns(rows.withColumn(VERSION, F.col(VERSION_COL)), entity, keep=(VERSION,))
-        previous = table.before(epoch)
-        new = table.write(epoch, merge_latest(previous, cleaned, entity))
-        if on_batch is not None:
-            on_batch(previous, new, rows.select(entity.key).distinct(), epoch)
+) -> MergedTable:
+    """Upsert each drop into the entity's table: an id has the latest rows of
+    the last drop, by name, that holds it, and its stored rows if none does.  A
+    drop with an older version still replaces the rows of its ids (type-1
+    upsert); the order in which files arrive makes no difference."""
+    # drop names and times sort as text
+    order = F.concat_ws(" ", LANDING_COL, F.col(VERSION_COL).cast("string"))
+    stored = initial.select(*entity.columns, F.lit("").alias(ORDER))
+    table = MergedTable(spark, state_root, entity.key, ORDER, stored)
+    return _keep_drops(spark, landing_root, entity, order, table, checkpoint, interval)
 
-    run(drop_stream(spark, landing_root, entity), handle, checkpoint, interval)
-    return table
 
-
-def stream_key_counts(
+def stream_latest(
     spark: SparkSession,
     landing_root: str,
     entity: Entity,
-    group: str,
     state_root: str,
     checkpoint: str,
     interval: str | None = None,
-) -> tuple[EpochTable, EpochTable]:
-    """Row counts per ``group`` over the latest version of every record,
-    maintained by deltas.  Only ids present in a drop can change, so the
-    delta is their rows before the drop (counted -1) and after it (+1); a
-    newer version that changes a record's group moves it.  Groups whose
-    count falls to 0 disappear."""
-    counts_schema = T.StructType(
-        [T.StructField(group, T.LongType(), True), T.StructField("review_count", T.LongType(), True)]
-    )
-    counts = EpochTable(spark, state_root + "/counts", spark.createDataFrame([], counts_schema))
-
-    def on_batch(previous: DataFrame, new: DataFrame, drop_ids: DataFrame, epoch: int) -> None:
-        gone = previous.join(drop_ids, on=entity.key, how="left_semi").select(group, F.lit(-1).alias("_d"))
-        came = new.join(drop_ids, on=entity.key, how="left_semi").select(group, F.lit(1).alias("_d"))
-        before = counts.before(epoch).select(group, F.col("review_count").alias("_d"))
-        table = (
-            before.unionByName(gone)
-            .unionByName(came)
-            .groupBy(group)
-            .agg(F.sum("_d").cast("bigint").alias("review_count"))
-            .where(F.col("review_count") != 0)
-        )
-        counts.write(epoch, table)
+) -> MergedTable:
+    """Keep the latest version of every record across the drop stream as a
+    continuously updated table.  Versions are compared at full precision; the
+    visible time is cut to milliseconds as in batch cleaning."""
+    schema = T.StructType([*entity.schema.fields, T.StructField(ORDER, T.TimestampNTZType())])
+    table = MergedTable(spark, state_root, entity.key, ORDER, spark.createDataFrame([], schema))
+    return _keep_drops(spark, landing_root, entity, F.col(VERSION_COL), table, checkpoint, interval)
+
 
-    latest = stream_latest(spark, landing_root, entity, state_root + "/latest", checkpoint, interval, on_batch)
-    return latest, counts
+def key_counts(latest: MergedTable, group: str) -> DataFrame:
+    """Rows per ``group`` over the current version of every record."""
+    return latest.current().groupBy(group).agg(F.count("*").alias("review_count"))
 
 
 # -- event-time counts with a watermark ---------------------------------------------
@@ -187,7 +122,7 @@ def stream_daily_counts(
     ts = F.col(VERSION_COL)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        timed = batch.where(allowed(entity) & ts.isNotNull()).select(ts.alias("_t"))
+        timed = batch.where(allowed(entity) & ts.isNotNull()).select(ts.alias("_t")).persist()
         prev_clock = clock.before(epoch)
         # the clock is one row, compared with every row as a scalar subquery;
         # with no earlier event time the comparison is NULL and nothing is late
@@ -210,6 +145,7 @@ def stream_daily_counts(
             step.select(F.col("_m").alias("max_event_time"), F.col("_l").alias("late_rows"))
         ).agg(F.max("max_event_time").alias("max_event_time"), F.sum("late_rows").cast("bigint").alias("late_rows"))
         clock.write(epoch, new_clock)
+        timed.unpersist()
 
     run(drop_stream(spark, landing_root, entity), handle, checkpoint, interval)
     return counts, clock

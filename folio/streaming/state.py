@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folio.operators import latest_per_key
+
 _EPOCH = re.compile(r"^e(\d{9})$")
 
 
@@ -64,3 +66,42 @@ class EpochTable:
         if not done:
             return self.initial
         return self.spark.read.schema(self.initial.schema).parquet(self.path(done[-1]))
+
+
+class MergedTable:
+    """A current-state table kept as a log of drops.
+
+    Each micro-batch only writes its own rows.  Reading keeps, for every
+    ``key``, the rows with the greatest ``order``, so the result doesn't depend
+    on the sequence in which drops were processed.  Every ``merge_every``
+    batches the state is written out, and later reads start from there.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, key: str, order: str, initial: DataFrame, merge_every: int = 64
+    ):
+        self.key, self.order, self.merge_every = key, order, merge_every
+        self.log = EpochTable(spark, root + "/drops", initial)
+        self.merged = EpochTable(spark, root + "/merged", initial)
+
+    def write(self, epoch: int, rows: DataFrame) -> None:
+        self.log.write(epoch, rows.select(*self.log.initial.columns))
+        if (epoch + 1) % self.merge_every == 0:
+            self.merged.write(epoch, self._state([e for e in self.merged.complete() if e < epoch]))
+
+    def _state(self, merged: list[int]) -> DataFrame:
+        since = merged[-1] if merged else -1
+        later = [self.log.path(e) for e in self.complete() if e > since]
+        start = self.merged.before(since + 1)
+        if not later:
+            return start
+        rows = self.log.spark.read.schema(start.schema).parquet(*later)
+        return latest_per_key(start.unionByName(rows), self.key, self.order)
+
+    def complete(self) -> list[int]:
+        """The micro-batches applied so far."""
+        return self.log.complete()
+
+    def current(self) -> DataFrame:
+        """The table after all batches so far."""
+        return self._state(self.merged.complete()).drop(self.order)

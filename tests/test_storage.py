@@ -6,7 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
+from folio.schemas import AUTHORS
 from folio.sources.csv import export_csv, load_staging, read_processed
+from folio.sources.landing import malformed_records, read_landing
 from folio.sources.storage import compact_table, read_by_month, write_by_month
 from folio.sources.warehouse import Warehouse
 
@@ -117,3 +119,15 @@ def test_compaction_keeps_rows(spark, folder):
     cur = wh.current_path("t").removeprefix("file:")
     assert len([f for f in os.listdir(cur) if f.endswith(".parquet")]) == 1
     assert sorted(map(tuple, wh.read("t").collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_landing_reader_counts_rows_and_malformed_records(spark, tmp_path):
+    (tmp_path / "d1").mkdir()
+    names = [f.name for f in AUTHORS.raw.fields if f.name != "landing_file"]
+    good = "1,Ann,author,u,4.5,3,2,2020-01-01 00:00:00.000000"
+    (tmp_path / "d1" / AUTHORS.file_name).write_text("\n".join([",".join(names), good, good.replace("4.5", "many")]) + "\n")
+    assert read_landing(spark, str(tmp_path), AUTHORS).count() == 2
+    assert malformed_records(spark, str(tmp_path), AUTHORS) == 1
+    (tmp_path / "d1" / AUTHORS.file_name).write_text("\n".join([",".join(["x", *names[1:]]), good]) + "\n")
+    with pytest.raises(Exception, match="header"):
+        read_landing(spark, str(tmp_path), AUTHORS).collect()

@@ -6,8 +6,8 @@ import os
 import tempfile
 
 from folio.schemas import LANDING_COL, REVIEWS
-from folio.streaming.jobs import stream_daily_counts
-from folio.streaming.state import EpochTable
+from folio.streaming.jobs import stream_daily_counts, stream_upsert
+from folio.streaming.state import EpochTable, MergedTable
 
 COLUMNS = [f.name for f in REVIEWS.raw.fields if f.name != LANDING_COL]
 
@@ -60,3 +60,29 @@ def test_epoch_replay_rewrites_same_version(spark):
     assert sorted(r.n for r in table.before(1).collect()) == [1, 2]
     table.write(1, table.before(1).where("n > 1"))
     assert [r.n for r in table.current().collect()] == [2]
+
+
+def test_upsert_takes_late_drops_whatever_their_file_time(spark):
+    run = tempfile.mkdtemp(prefix="folio-stream-")
+    land, state, ck = (os.path.join(run, x) for x in ("landing", "state", "ck"))
+    day = 24 * 3600
+    write_drop(land, "2020-01-10T00-00-00", 60 * day, [review(1, "2020-01-10 12:00:00.5"), review(2, "2020-01-09 08:00:00.0")])
+    none = spark.createDataFrame([], REVIEWS.schema)
+    stream_upsert(spark, land, REVIEWS, none, state, ck)
+    # file times a month older: one drop after the first by name, one before it
+    write_drop(land, "2020-01-11T00-00-00", 30 * day, [review(2, "2020-01-08 08:00:00.0"), review(3, "2020-01-07 12:00:00.0")])
+    write_drop(land, "2020-01-09T00-00-00", 29 * day, [review(1, "2020-01-20 12:00:00.0"), review(4, "2020-01-07 12:00:00.0")])
+    table = stream_upsert(spark, land, REVIEWS, none, state, ck)
+    assert len(table.complete()) == 3
+    got = {r.review_id: r.record_create_timestamp.day for r in table.current().collect()}
+    assert got == {1: 10, 2: 8, 3: 7, 4: 7}
+
+
+def test_merged_table_gives_the_same_rows_however_often_it_merges(spark):
+    none = spark.createDataFrame([], "id bigint, v bigint, o bigint")
+    for every in (1, 2, 64):
+        table = MergedTable(spark, tempfile.mkdtemp(prefix="folio-merged-"), "id", "o", none, every)
+        for n, rows in enumerate([[(1, 10, 1), (2, 20, 1)], [(1, 11, 2)], [(1, 12, 2), (2, 21, 0)], []]):
+            table.write(n, spark.createDataFrame(rows, none.schema))
+            table.write(n, spark.createDataFrame(rows, none.schema))  # a replay
+        assert sorted(map(tuple, table.current().collect())) == [(1, 11), (1, 12), (2, 20)]
