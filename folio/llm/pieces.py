@@ -29,7 +29,7 @@ class PartMemo(dict):
     than ``longest`` characters are computed each time.
     """
 
-    def __init__(self, work: Callable[[str], object], most: int = 600_000, longest: int = 100):
+    def __init__(self, work: Callable[[str], object], most: int = 1_000_000, longest: int = 100):
         super().__init__()
         self.work, self.most, self.longest = work, most, longest
 

@@ -58,7 +58,12 @@ def _vocabulary(path: str) -> tuple[PartMemo, list[str]]:
         stored = json.load(f)
     ranks = {tuple(pair): i for i, pair in enumerate(stored["model"]["merges"])}
     split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
-    memo = PartMemo(lambda part: sum(count_after_merges(piece, ranks) for piece, _ in split(part)))
+
+    @functools.lru_cache(500_000)  # parts of a text differ more in punctuation than in words
+    def count(piece: str) -> int:
+        return count_after_merges(piece, ranks)
+
+    memo = PartMemo(lambda part: sum(count(piece) for piece, _ in split(part)))
     return memo, [t["content"] for t in stored["added_tokens"]]
 
 
