@@ -2,7 +2,11 @@
 global sort, per-group top-k limits before the shuffle, and cleaning
 stays in the JVM."""
 
+import pytest
+
 from folio.plans import analytics, clean, marts
+from folio.plans.warehouse import as_table, upserted
+from folio.schemas import AUTHORS, REVIEWS
 
 
 def plan(df) -> str:
@@ -19,7 +23,7 @@ def plan(df) -> str:
 
 
 def test_leaderboard_pushes_period_and_uses_top_k(spark, sf001):
-    df = marts.popular_authors_review_count(spark, sf001)
+    df = marts.authors_by_count(upserted(spark, sf001, REVIEWS), upserted(spark, sf001, AUTHORS))
     p = plan(df)
     assert "TakeOrderedAndProject" in p
     assert "GreaterThan(record_create_timestamp" in p and "LessThan(record_create_timestamp" in p
@@ -36,3 +40,11 @@ def test_cleaning_has_no_python_evaluation(spark, sf001):
         p = plan(df)
         assert "EvalPython" not in p and "PythonUDF" not in p
         assert "StringEndsWith(landing_file" in p
+
+
+def test_tables_are_written_and_refuse_null_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (None, "b")], "id long, t string")
+    table = as_table(spark, "plain", rows)
+    assert table.inputFiles() and table.count() == 2
+    with pytest.raises(Exception, match="NULL id refused"):
+        as_table(spark, "keyed", rows, "id")
