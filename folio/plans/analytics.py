@@ -219,16 +219,16 @@ def reviews_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily(_reviews(spark, tables_dir))
 
 
-def trend_7d(reviews: DataFrame) -> DataFrame:
-    """Per book and day with reviews: rows that day and over the trailing
-    seven days.  Rows are counted per (book, day) first, so the window
-    works on at most one row per book and day."""
+def trend_7d(reviews: DataFrame, key: str = "book_id") -> DataFrame:
+    """Per ``key`` and day with reviews: rows that day and over the trailing
+    seven days.  Rows are counted per key and day first, so the window
+    works on at most one row per key and day."""
     per_day = (
-        reviews.where(F.col("book_id").isNotNull() & F.col(TS).isNotNull())
-        .groupBy("book_id", F.to_date(TS).alias("day"))
+        reviews.where(F.col(key).isNotNull() & F.col(TS).isNotNull())
+        .groupBy(key, F.to_date(TS).alias("day"))
         .agg(F.count(F.lit(1)).alias("reviews_day"))
     )
-    w = Window.partitionBy("book_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    w = Window.partitionBy(key).orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return per_day.withColumn("reviews_7d", F.sum("reviews_day").over(w))
 
 

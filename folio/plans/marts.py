@@ -12,10 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folio.operators import leaderboard, overlap
 from folio.plans.warehouse import as_table, upserted
-from folio.schemas import AUTHORS, BOOKS, REVIEWS
+from folio.schemas import AUTHORS, BOOKS, REVIEWS, Entity
 
 DEFAULT_START = dt.datetime(2020, 2, 1)
 DEFAULT_END = dt.datetime(2020, 2, 28)
@@ -37,6 +38,21 @@ MART_NAMES = (
     "popular_books_average_rating",
     "best_books",
 )
+
+
+def _mart_schema(entity: Entity, metrics: list[str], attributes: list[str]) -> T.StructType:
+    measured = [T.StructField(m, T.LongType() if m == "review_count" else T.DoubleType()) for m in metrics]
+    return T.StructType([entity.schema[entity.key], *measured, *[entity.schema[a] for a in attributes]])
+
+
+MART_SCHEMAS = {
+    "popular_authors_review_count": _mart_schema(AUTHORS, ["review_count"], AUTHOR_ATTRS),
+    "popular_authors_average_rating": _mart_schema(AUTHORS, ["average_review_rating"], AUTHOR_ATTRS),
+    "best_authors": _mart_schema(AUTHORS, ["review_count", "average_review_rating"], AUTHOR_ATTRS),
+    "popular_books_review_count": _mart_schema(BOOKS, ["review_count"], BOOK_ATTRS),
+    "popular_books_average_rating": _mart_schema(BOOKS, ["average_reviews_rating"], BOOK_ATTRS),
+    "best_books": _mart_schema(BOOKS, ["average_reviews_rating", "review_count"], BOOK_ATTRS),
+}
 LEADERBOARDS = MART_NAMES[0], MART_NAMES[1], MART_NAMES[3], MART_NAMES[4]
 
 

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6,})$")
 
@@ -61,6 +62,18 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     # -- writing --------------------------------------------------------
+    def create_missing(self, schemas: dict[str, T.StructType]) -> list[str]:
+        """Create an empty table for every name that has neither a version
+        nor a seed, and return those names."""
+        missing = [t for t in schemas if t not in self.seeds and self.current_path(t) is None]
+        self.write({t: self.spark.createDataFrame([], schemas[t]) for t in missing})
+        return missing
+
+    def append(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Add rows to existing tables: each one's next version holds its
+        present rows and the new ones."""
+        return self.write({t: self.read(t).unionByName(df) for t, df in tables.items()})
+
     def stage(self, table: str, df: DataFrame, required: str | None = None) -> str:
         """Write ``df`` to a hidden staging folder and return it.
 

@@ -3,7 +3,7 @@ multiset) on the sf0.01 tables and on the odd tables (nulls, repeats)."""
 
 import pytest
 
-from folio.plans import analytics, clean, feeds, marts, quality, warehouse
+from folio.plans import analytics, clean, feeds, marts, quality, reviewing, tables, warehouse
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -56,12 +56,17 @@ CASES = {
     "user_location_counts": (analytics.user_location_counts, analytics.USER_LOCATION_COUNTS_SQL),
     "user_profile_history": (analytics.user_profile_history, analytics.USER_PROFILE_HISTORY_SQL),
     "review_top_words": (analytics.review_top_words, analytics.REVIEW_TOP_WORDS_SQL),
+    "author_trend_7d": (reviewing.author_trend_7d, reviewing.AUTHOR_TREND_7D_SQL),
+    "reader_retention": (reviewing.reader_retention, reviewing.READER_RETENTION_SQL),
+    "review_edit_lag": (reviewing.review_edit_lag, reviewing.REVIEW_EDIT_LAG_SQL),
+    "book_keywords": (reviewing.book_keywords, reviewing.BOOK_KEYWORDS_SQL),
+    "reviews_wide": (tables.reviews_wide, tables.REVIEWS_WIDE_SQL),
 }
 
 
-@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("table_set", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, request, tables, name):
-    tables_dir = request.getfixturevalue(tables)
+def test_matches_reference_sql(spark, request, table_set, name):
+    tables_dir = request.getfixturevalue(table_set)
     fn, sql = CASES[name]
     assert_same(fn(spark, tables_dir), duck(tables_dir), sql)
