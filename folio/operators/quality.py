@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,16 +47,31 @@ def require(report: DataFrame, gate: str, name_col: str = "table_name") -> DataF
     return report.sparkSession.createDataFrame(rows, report.schema)
 
 
+def comparable_values(df: DataFrame) -> Column:
+    """A row's values as an array of texts that are equal where the values
+    are: digests for text, and one zero for doubles."""
+
+    def comparable(f: T.StructField) -> Column:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return F.sha2(c, 256)
+        return (c + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else c).cast("string")
+
+    return F.array(*[comparable(f) for f in df.schema.fields])
+
+
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys held by more than one row: ``id``, ``row_count``, and
     ``identical`` = all of the key's rows are equal in every column (NULLs
-    equal).  Keys are counted first on the key column alone; only the rows
-    of repeated keys are then compared whole."""
-    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
-    rows = df.join(repeated.select(key), on=key, how="left_semi")
-    distinct_rows = rows.groupBy(key).agg(F.count_distinct(F.struct(*df.columns)).alias("_variants"))
-    return repeated.join(distinct_rows, on=key, how="inner").select(
-        F.col(key).cast("bigint").alias("id"), "row_count", (F.col("_variants") == 1).alias("identical")
+    equal).  One aggregate per key: rows are equal when the least and the
+    greatest digest of a row are."""
+    digest = F.sha2(F.array_join(comparable_values(df), ",", "NULL"), 256)
+    return (
+        df.where(F.col(key).isNotNull())
+        .select(F.col(key).cast("bigint").alias("id"), digest.alias("_digest"))
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("row_count"), (F.min("_digest") == F.max("_digest")).alias("identical"))
+        .where(F.col("row_count") > 1)
     )
 
 

@@ -17,9 +17,10 @@ from folio.functions.text import name_key, squeeze_spaces, words
 from folio.operators.topk import in_period, top_k_per_group
 from folio.plans.marts import DEFAULT_END, DEFAULT_START
 from folio.plans import sqltext as _sql
-from folio.plans.warehouse import upserted
+from folio.plans.warehouse import known_ids, upserted
 from folio.schemas import AUTHORS, BOOKS, REVIEWS, USERS, VERSION_COL
 from folio.sources.tables import read_feed, read_store
+from folio.sources.workdir import run_dir, stored
 
 TS = VERSION_COL
 
@@ -342,21 +343,17 @@ def book_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- consistency between tables ----------------------------------------------------
 
 
-def _missing_flag(reviews: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: the review's ``key`` is NULL or absent from ``dim``.
-
-    The ids missing from the dimension are found between distinct id sets
-    (no skew: one row per id on both sides) and only that set is joined
-    back to the reviews; adaptive execution broadcasts it when it is small
+def _missing_flag(reviews: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: the review's ``key`` is NULL or not among the distinct
+    ids ``known``.  Adaptive execution broadcasts the ids when they are few
     and splits a hot id's partition otherwise."""
-    seen = reviews.select(key).where(F.col(key).isNotNull()).distinct()
-    missing = seen.join(dim.select(key).where(F.col(key).isNotNull()).distinct(), on=key, how="left_anti")
-    marked = reviews.join(missing.withColumn("_m", F.lit(True)), on=key, how="left")
-    return marked.withColumn(flag, F.col(key).isNull() | F.coalesce("_m", F.lit(False))).drop("_m")
+    marked = reviews.join(known.withColumn("_known", F.lit(True)), on=key, how="left")
+    return marked.withColumn(flag, F.col("_known").isNull()).drop("_known")
 
 
 def orphans(reviews: DataFrame, users: DataFrame, books: DataFrame, authors: DataFrame) -> DataFrame:
-    """Reviews whose user, book or author is NULL or missing from the warehouse."""
+    """Reviews whose user, book or author is NULL or not among the distinct
+    ids of the warehouse."""
     r = reviews.select("review_id", "user_id", "book_id", "author_id")
     r = _missing_flag(r, users, "user_id", "missing_user")
     r = _missing_flag(r, books, "book_id", "missing_book")
@@ -370,9 +367,9 @@ def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews whose user, book or author is missing from the warehouse."""
     return orphans(
         _reviews(spark, tables_dir),
-        upserted(spark, tables_dir, USERS),
-        upserted(spark, tables_dir, BOOKS),
-        upserted(spark, tables_dir, AUTHORS),
+        known_ids(spark, tables_dir, USERS),
+        known_ids(spark, tables_dir, BOOKS),
+        known_ids(spark, tables_dir, AUTHORS),
     )
 
 
@@ -421,24 +418,22 @@ def duplicate_author_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return same_names(upserted(spark, tables_dir, AUTHORS))
 
 
-def repeated_texts(reviews: DataFrame, min_rows: int = 3, min_users: int = 2) -> DataFrame:
+def repeated_texts(reviews: DataFrame, work: str, min_rows: int = 3, min_users: int = 2) -> DataFrame:
     """Review texts (squeezed; case matters) held by at least ``min_rows``
     rows and ``min_users`` distinct users.
 
     Texts are grouped by their SHA-256 digest so that only 32 bytes per row
-    cross the shuffle; the text itself is fetched afterwards for the few
-    digests that qualify."""
+    cross the shuffle.  The few digests that qualify are written to ``work``
+    and read back, so that the planner sees their size when it fetches their
+    texts."""
     keyed = (
         reviews.select(squeeze_spaces("review_text").alias("_text"), "user_id")
         .where(F.col("_text").isNotNull() & (F.col("_text") != ""))
         .withColumn("_digest", F.sha2("_text", 256))
     )
     per_user = keyed.groupBy("_digest", "user_id").agg(F.count(F.lit(1)).alias("_n"))
-    qualifying = (
-        per_user.groupBy("_digest")
-        .agg(F.sum("_n").alias("review_count"), F.count("user_id").alias("user_count"))
-        .where((F.col("review_count") >= min_rows) & (F.col("user_count") >= min_users))
-    )
+    counts = per_user.groupBy("_digest").agg(F.sum("_n").alias("review_count"), F.count("user_id").alias("user_count"))
+    qualifying = stored(counts.where((F.col("review_count") >= min_rows) & (F.col("user_count") >= min_users)), work)
     texts = keyed.join(qualifying.select("_digest"), on="_digest", how="left_semi").groupBy("_digest").agg(
         F.any_value("_text").alias("review_text")
     )
@@ -449,7 +444,7 @@ def repeated_texts(reviews: DataFrame, min_rows: int = 3, min_users: int = 2) ->
 
 def duplicate_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review texts posted repeatedly by several users, such as spam."""
-    return repeated_texts(_reviews(spark, tables_dir))
+    return repeated_texts(_reviews(spark, tables_dir), run_dir(spark, "duplicate_review_texts"))
 
 
 def location_counts(users: DataFrame) -> DataFrame:

@@ -3,11 +3,10 @@ into one wide table, and list what an upsert changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from folio.operators.quality import union_all
+from folio.operators.quality import comparable_values, union_all
 from folio.plans import sqltext as _sql
 from folio.plans.marts import MART_SCHEMAS
 from folio.plans.warehouse import as_table, cleaned, open_warehouse, upserted
@@ -83,15 +82,6 @@ def reviews_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- changes ---------------------------------------------------------------------
 
 
-def _comparable(f: T.StructField) -> Column:
-    """A value as text that is equal where the value is: digests for text,
-    and one zero for doubles."""
-    c = F.col(f.name)
-    if isinstance(f.dataType, T.StringType):
-        return F.sha2(c, 256)
-    return (c + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else c).cast("string")
-
-
 def changes(before: DataFrame, batch: DataFrame, key: str, work: str) -> DataFrame:
     """What upserting ``batch`` into ``before`` changes, one row per id whose
     rows differ: ``change`` (inserted or updated), the numbers of old and new
@@ -104,8 +94,7 @@ def changes(before: DataFrame, batch: DataFrame, key: str, work: str) -> DataFra
     fields = batch.schema.fields
 
     def counted(rows: DataFrame, old: int) -> DataFrame:
-        values = F.array(*[_comparable(f) for f in fields])
-        return rows.select(F.col(key).alias("id"), values.alias("values"), F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
+        return rows.select(F.col(key).alias("id"), comparable_values(rows).alias("values"), F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
 
     replaced = before.join(batch.select(key), key, "left_semi")
     both = counted(replaced, 1).unionByName(counted(batch, 0))

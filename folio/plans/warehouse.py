@@ -29,6 +29,14 @@ def upserted(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
     return upsert(read_store(spark, tables_dir, entity), clean_feed(feed, entity), entity.key, entity.columns, ids)
 
 
+def known_ids(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
+    """The ids in the entity's warehouse table after this run's upsert: those
+    stored and those incoming, found without cleaning the batch."""
+    feed = read_feed(spark, tables_dir, entity).where(F.col(VERSION_COL).isNotNull())
+    ids = read_store(spark, tables_dir, entity).select(entity.key).union(feed.select(entity.key))
+    return ids.where(F.col(entity.key).isNotNull()).distinct()
+
+
 def as_table(spark: SparkSession, name: str, df: DataFrame, required: str | None = None) -> DataFrame:
     """Write ``df`` as the new version of table ``name`` in a fresh warehouse
     folder and read it back.  A NULL in column ``required`` fails the write."""
