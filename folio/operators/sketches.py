@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.numbering import hash_bucket, numbered
+
 
 def approx_distinct(df: DataFrame, group: str, value: str, lg_k: int = 12, alias: str = "approx_distinct") -> DataFrame:
     """Estimated distinct non-NULL ``value`` per non-NULL ``group`` from an
@@ -57,13 +59,16 @@ def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> Dat
     return items.select(F.col("_i.item").alias(column), F.col("_i.count").alias("approx_count"))
 
 
-def stratified_sample(df: DataFrame, fraction: float, seed: int, columns: list[str]) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, the same
-    within every stratum.  The draw is a hash of the row's ``columns`` and
-    the seed, so the same seed gives the same sample whatever the
-    partitioning; rows equal in those columns share their draw."""
-    # hashing the hash again mixes the bits of structured keys (sequential
-    # ids, few strata) more evenly
-    h = F.xxhash64(F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
-    return df.where(u < fraction)
+def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
+    """Keep ``fraction`` of the rows of every ``stratum`` (NULL is one), give or
+    take less than one row.
+
+    Rows are put in the order of a seeded hash and taken at even steps from a
+    start drawn per stratum, so every row has the same chance.  The same seed
+    gives the same sample whatever the partitioning.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed), *df.columns))
+    rows = numbered(hashed, [stratum], ["_hash"], hash_bucket("_hash"), "_n")
+    start = F.pmod(F.xxhash64(F.lit(seed), F.col(stratum)), F.lit(1 << 20)) / float(1 << 20)
+    taken = F.floor(F.col("_n") * fraction + start) > F.floor((F.col("_n") - 1) * fraction + start)
+    return rows.where(taken).select(df.columns)

@@ -39,4 +39,4 @@ def sample_reviews_by_author(spark: SparkSession, tables_dir: str, fraction: flo
     """One-percent sample of reviews within every author stratum (NULL is a
     stratum), reproducible for a given seed."""
     r = _reviews(spark, tables_dir).select(*SAMPLE_COLUMNS)
-    return stratified_sample(r, fraction, seed, SAMPLE_COLUMNS)
+    return stratified_sample(r, "author_id", fraction, seed)

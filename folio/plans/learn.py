@@ -12,32 +12,36 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.operators import top_k_per_group
+from folio.operators.numbering import hash_bucket, numbered
 from folio.plans.warehouse import cleaned, upserted
 from folio.schemas import REVIEWS
-from folio.sources.workdir import run_dir
+from folio.sources.workdir import run_dir, stored
+
 
 def held_out():
     """Held-out rows: review ids divisible by five."""
     return F.pmod(F.col("review_id"), F.lit(5)) == 0
 
 
-def text_features(min_docs: int = 5, vocab_size: int = 1 << 18) -> list:
+def text_features(size: int = 1 << 17) -> list:
     """Stages turning ``review_text`` into ``features``: lower-cased word
-    tokens (runs of letters and marks), then word presence (0/1) over the
-    vocabulary of words found in at least ``min_docs`` training texts.
-    Presence rather than counts or IDF weights keeps a few telling words
+    tokens (runs of letters and marks), then word presence (0/1), each word at
+    a hashed place among ``size``, so that no word is left out and no
+    vocabulary is kept.  Presence rather than counts keeps a few telling words
     from being drowned by long texts."""
     return [
         RegexTokenizer(inputCol="review_text", outputCol="_words", pattern=r"[^\p{L}\p{M}]+", toLowercase=True),
-        CountVectorizer(inputCol="_words", outputCol="features", binary=True, minDF=min_docs, vocabSize=vocab_size),
+        HashingTF(inputCol="_words", outputCol="features", binary=True, numFeatures=size),
     ]
 
 
@@ -59,15 +63,16 @@ def spoiler_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score held-out reviews (review id divisible by five) for spoilers
     from their text; ``spoiler_state`` is not used, as it restates the
     label.  Saves the model and the held-out area under the ROC curve."""
+    out = run_dir(spark, "spoiler_classifier")
     rows = (
         cleaned(spark, tables_dir, REVIEWS)
         .where(F.col("review_text").isNotNull() & F.col("spoiler_flag").isNotNull())
         .select("review_id", "review_text", F.col("spoiler_flag").cast("double").alias("label"))
     )
+    rows = stored(rows, out + "/rows")
     model = train_spoiler_model(rows.where(~held_out()))
     scored = spoiler_scores(model, rows.where(held_out())).cache()
     auc = BinaryClassificationEvaluator(rawPredictionCol="spoiler_score", labelCol="label").evaluate(scored)
-    out = run_dir(spark, "spoiler_classifier")
     model.write().overwrite().save(out + "/model")
     _save_metrics(spark, out + "/metrics", {"area_under_roc": float(auc)})
     return scored.select("review_id", "spoiler_score")
@@ -77,11 +82,13 @@ def rating_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict held-out reviews' star ratings from their text alone.
     Saves the model with the held-out root mean squared error and that of
     always predicting the mean training rating."""
+    out = run_dir(spark, "rating_from_text")
     rows = (
         cleaned(spark, tables_dir, REVIEWS)
         .where(F.col("review_text").isNotNull() & F.col("review_rating").isNotNull())
         .select("review_id", "review_text", F.col("review_rating").alias("label"))
     )
+    rows = stored(rows, out + "/rows")
     train, test = rows.where(~held_out()), rows.where(held_out())
     # the lasso penalty keeps the few words that carry the rating
     lr = LinearRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.03, elasticNetParam=1.0)
@@ -91,7 +98,6 @@ def rating_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     rmse = RegressionEvaluator(predictionCol="predicted_rating", labelCol="label", metricName="rmse").evaluate(scored)
     mean = train.agg(F.avg("label")).first()[0]
     base = scored.select(F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2))).first()[0]
-    out = run_dir(spark, "rating_from_text")
     model.write().overwrite().save(out + "/model")
     _save_metrics(spark, out + "/metrics", {"rmse": float(rmse), "baseline_rmse": float(base)})
     return scored.select("review_id", "predicted_rating")
@@ -110,69 +116,82 @@ def reading_history(reviews: DataFrame) -> DataFrame:
     )
 
 
-def recommend_unread(history: DataFrame, k: int = 10, rank: int = 16, seed: int = 13) -> DataFrame:
+def _short_ids(history: DataFrame, column: str, name: str) -> DataFrame:
+    """The distinct values of ``column``, numbered from 1 as the int ``name``
+    that the factoriser needs; more than an int can count fail the job."""
+    ids = history.select(column).distinct().withColumn("_hash", F.xxhash64(column))
+    rows = numbered(ids, [], ["_hash", column], hash_bucket("_hash"), name)
+    return rows.select(column, F.col(name).cast("int"))
+
+
+def _dot(a: str, b: str):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def _block(position):
+    """Blocks of positions: 1, 2-3, 4-7, 8-15 and so on."""
+    return F.floor(F.log2(position)).cast("int")
+
+
+def _ranked_books(books: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Every book's position in the list of each taste, best match first."""
+    tastes = F.posexplode(F.array(*[F.lit(c) for c in centres])).alias("taste", "centre")
+    scored = books.select("b", "factors", tastes).select("taste", "b", _dot("factors", "centre").alias("match"))
+    steps = [i / 256 for i in range(1, 256)]
+    cuts = scored.groupBy("taste").agg(F.percentile_approx("match", steps).alias("cuts"))
+    # one short row per taste
+    cut = scored.join(F.broadcast(cuts), "taste")
+    better = F.size(F.filter("cuts", lambda c: c > F.col("match")))
+    return numbered(cut.withColumn("better", better), ["taste"], [F.desc("match"), "b"], F.col("better"), "position").select(
+        "taste", "b", _block(F.col("position")).alias("block")
+    )
+
+
+def recommend_unread(
+    history: DataFrame, work: str, k: int = 10, rank: int = 16, tastes: int = 32, seed: int = 13
+) -> DataFrame:
     """Top-k unread books per user from implicit-feedback ALS.
 
-    Already-read books are removed exactly, without capping candidates:
-    users are grouped by how many books they have read (powers of two),
-    and a group whose users read at most ``m`` books asks the model for
-    ``k + m`` candidates per user, so at least k unread ones remain
-    whenever the catalogue has them.  Only the group sizes reach the
-    driver.
+    Users are clustered by their factors into ``tastes``, and all books are
+    ranked once for each.  A user who has read n books takes the first n + k
+    books of their taste's list or somewhat more, so at least k unread ones
+    remain whenever there are as many; these are scored with the user's own
+    factors.  Candidates thus grow with the history, not with users times
+    books.  Steps are written under the new folder ``work``.  An empty history
+    gives no rows.
     """
-    ids = history.select(
-        F.col("user_id").cast("int").alias("_u"), F.col("book_id").cast("int").alias("_b"), "user_id", "book_id"
-    )
-    # ALS needs int ids; keep the mapping only when ids fit, else index them
-    fits = ids.agg(
-        F.max(F.abs("user_id")).alias("u"), F.max(F.abs("book_id")).alias("b")
-    ).first()
-    if fits.u is not None and fits.u < 2**31 and fits.b < 2**31:
-        train = history.select(F.col("user_id").cast("int").alias("u"), F.col("book_id").cast("int").alias("b"), "preference")
-        users = history.select("user_id").distinct().withColumn("u", F.col("user_id").cast("int"))
-        books = history.select("book_id").distinct().withColumn("b", F.col("book_id").cast("int"))
-    else:
-        users = _dense_ids(history, "user_id", "u")
-        books = _dense_ids(history, "book_id", "b")
-        train = history.join(users, "user_id").join(books, "book_id").select("u", "b", "preference")
+    users = stored(_short_ids(history, "user_id", "u"), work + "/users")
+    books = stored(_short_ids(history, "book_id", "b"), work + "/books")
+    read = stored(history.join(users, "user_id").join(books, "book_id").select("u", "b", "preference"), work + "/read")
+    if read.isEmpty():
+        return history.sparkSession.createDataFrame([], RECOMMENDED)
     als = ALS(
         userCol="u", itemCol="b", ratingCol="preference", implicitPrefs=True, rank=rank, maxIter=10,
-        regParam=0.05, alpha=4.0, coldStartStrategy="drop", seed=seed,
-    )
-    model = als.fit(train)
-    read = train.select("u", "b")
-    per_user = read.groupBy("u").agg(F.count(F.lit(1)).alias("_n"))
-    grouped = per_user.withColumn("_g", F.ceil(F.log2(F.col("_n"))).cast("int"))
-    parts = []
-    for (g,) in grouped.select("_g").distinct().collect():
-        subset = grouped.where(F.col("_g") == g).select("u")
-        recs = model.recommendForUserSubset(subset, k + (1 << g))
-        flat = recs.select("u", F.explode("recommendations").alias("r")).select("u", "r.b", F.col("r.rating").alias("score"))
-        parts.append(flat)
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    unread = cand.join(read, on=["u", "b"], how="left_anti")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("b").asc())
-    top = unread.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-    return (
-        top.join(users, "u")
-        .join(books, "b")
-        .select("user_id", F.col("position").cast("int"), "book_id", F.col("score").cast("double"))
+        regParam=0.05, alpha=4.0, seed=seed,
     )
+    model = als.fit(read)
+    readers = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("likes"))
+    readers = stored(readers.withColumn("point", array_to_vector("likes")), work + "/readers")
+    items = stored(model.itemFactors.select(F.col("id").alias("b"), F.col("features").alias("factors")), work + "/items")
+
+    clusters = KMeans(k=tastes, featuresCol="point", predictionCol="taste", maxIter=10, seed=seed).fit(readers)
+    ranked = _ranked_books(items, [[float(x) for x in c] for c in clusters.clusterCenters()])
+    depth = read.groupBy("u").agg((F.count("*") + k).alias("depth"))
+    wanted = clusters.transform(readers).join(depth, "u")
+    wanted = wanted.select("u", "taste", F.explode(F.sequence(F.lit(0), _block(F.col("depth")))).alias("block"))
+    unread = wanted.join(ranked, ["taste", "block"]).select("u", "b").join(read, ["u", "b"], "left_anti")
 
+    scored = unread.join(readers, "u").join(items, "b").select("u", "b", _dot("likes", "factors").alias("score"))
+    top = top_k_per_group(scored, "u", "b", "score", k)
+    return top.join(users, "u").join(books, "b").select("user_id", "position", "book_id", "score")
 
-def _dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
-    from pyspark.ml.feature import StringIndexer
 
-    distinct = df.select(col).distinct()
-    idx = StringIndexer(inputCol="_s", outputCol=out).fit(distinct.select(F.col(col).cast("string").alias("_s")))
-    return idx.transform(distinct.withColumn("_s", F.col(col).cast("string"))).select(col, F.col(out).cast("int"))
+RECOMMENDED = "user_id bigint, position int, book_id bigint, score double"
 
 
 def book_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten unread books per user by collaborative filtering over the
     reviews warehouse: user_id, position 1..10, book_id, score."""
-    return recommend_unread(reading_history(upserted(spark, tables_dir, REVIEWS)))
+    history = reading_history(upserted(spark, tables_dir, REVIEWS))
+    work = run_dir(spark, "book_recommendations")
+    return recommend_unread(stored(history, work + "/history"), work)

@@ -42,16 +42,14 @@ def compact_table(warehouse: Warehouse, table: str, target_bytes: int = 128 * MB
     ``target_bytes`` and publish it as the next version.
 
     The file count is the stored size divided by the target (at least
-    one).  ``coalesce`` merges the scan's partitions without a shuffle, and
-    the scan already packs small files into partitions, so each output file
-    collects whole input splits.  The new version only becomes current
-    once fully written, so readers never see a partial table; rows,
-    columns and types are unchanged.
+    one), and rows are dealt evenly, so that no file stays small.  The new
+    version only becomes current once fully written, so readers never see a
+    partial table; rows, columns and types are unchanged.
     """
     spark = warehouse.spark
     src = warehouse.current_path(table)
     if src is None:
         raise KeyError(f"{table!r} has no stored version to compact")
     n = max(1, folder_bytes(spark, src) // target_bytes)
-    df = spark.read.parquet(src).coalesce(int(n))
+    df = spark.read.parquet(src).repartition(int(n))
     return warehouse.write({table: df})[table]

@@ -58,19 +58,20 @@ def test_heavy_hitter_books_match_exact(spark, sf001):
 
 
 def test_sample_is_stratified_and_reproducible(spark):
-    rows = [(i, i % 3 if i % 10 else None) for i in range(30000)]
+    # one stratum holds most rows, one is NULL, many have few rows; some rows are repeated
+    rows = [(i // 2, 0) for i in range(20000)] + [(i, None) for i in range(950)] + [(i, 1 + i % 50) for i in range(4550)]
     df = spark.createDataFrame(rows, "review_id bigint, author_id bigint")
-    s = stratified_sample(df, 0.01, 11, ["review_id", "author_id"])
-    first = sorted(tuple(r) for r in s.collect())
-    again = sorted(tuple(r) for r in stratified_sample(df.repartition(5), 0.01, 11, ["review_id", "author_id"]).collect())
-    assert first == again
-    by = Counter(a for _, a in first)
-    sizes = Counter(a for _, a in rows)
-    for a, n in sizes.items():
-        assert abs(by.get(a, 0) - n * 0.01) <= 3 * math.sqrt(n * 0.01 * 0.99) + 1
+    first = sorted(map(str, stratified_sample(df, "author_id", 0.01, 11).collect()))
+    assert first == sorted(map(str, stratified_sample(df.repartition(5), "author_id", 0.01, 11).collect()))
+    assert first != sorted(map(str, stratified_sample(df, "author_id", 0.01, 12).collect()))
+    kept = Counter(r.author_id for r in stratified_sample(df, "author_id", 0.01, 11).collect())
+    assert all(abs(kept[a] - n * 0.01) < 1 for a, n in Counter(a for _, a in rows).items())
 
 
-def test_sample_query_rows_come_from_warehouse(spark, sf001):
-    s = approx.sample_reviews_by_author(spark, sf001)
+def test_sample_query_keeps_a_hundredth_of_every_author(spark, sf001):
+    s = approx.sample_reviews_by_author(spark, sf001).cache()
     r = warehouse.upserted(spark, sf001, REVIEWS).select(*approx.SAMPLE_COLUMNS)
     assert s.exceptAll(r).count() == 0
+    kept = {x.author_id: x["count"] for x in s.groupBy("author_id").count().collect()}
+    sizes = {x.author_id: x["count"] for x in r.groupBy("author_id").count().collect()}
+    assert all(abs(kept.get(a, 0) - n * 0.01) < 1 for a, n in sizes.items())

@@ -1,6 +1,8 @@
 """Held-out quality of the text models and sanity laws of the recommender,
 on the sf0.01 tables."""
 
+import random
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -49,3 +51,20 @@ def test_recommendations_are_unread_and_ranked(spark, sf001):
     books = read.select("book_id").distinct().count()
     heavy = read.groupBy("user_id").count().where(f"count <= {books - 10}")
     assert heavy.join(per_user.where("n = 10"), "user_id", "left_anti").count() == 0
+
+
+def test_recommendations_follow_shared_taste(spark, tmp_path):
+    # readers 0-19 choose from books 0-49, readers 20-39 from books 100-149; all ids are beyond an int
+    big, draw = 1 << 40, random.Random(5)
+    rows = [(big + u, big + 100 * (u // 20) + b, 4.0) for u in range(40) for b in range(50) if draw.random() < 0.6]
+    history = spark.createDataFrame(rows, "user_id bigint, book_id bigint, preference double")
+    got = learn.recommend_unread(history, str(tmp_path / "a"), rank=2, tastes=2).collect()
+    assert len(got) == 40 * 10
+    assert not {(r.user_id, r.book_id) for r in got} & {(u, b) for u, b, _ in rows}
+    alike = sum((r.user_id - big) // 20 == (r.book_id - big) // 100 for r in got)
+    assert alike >= 0.95 * len(got)
+
+
+def test_no_history_gives_no_recommendations(spark, tmp_path):
+    none = spark.createDataFrame([], "user_id bigint, book_id bigint, preference double")
+    assert learn.recommend_unread(none, str(tmp_path / "a")).collect() == []

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.schemas import AUTHORS
@@ -121,6 +122,17 @@ def test_compaction_keeps_rows(spark, folder):
     assert sorted(map(tuple, wh.read("t").collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_compaction_evens_out_file_sizes(spark, folder):
+    wh = Warehouse(spark, folder)
+    # one large file and many small ones
+    df = spark.range(200_000).selectExpr("id", "sha2(cast(id as string), 256) as t")
+    wh.write({"t": df.repartitionByRange(2, F.col("id") > 150_000).union(df.limit(500).repartition(20))})
+    compact_table(wh, "t", target_bytes=2 << 20)
+    cur = wh.current_path("t").removeprefix("file:")
+    sizes = sorted(os.path.getsize(os.path.join(cur, f)) for f in os.listdir(cur) if f.endswith(".parquet"))
+    assert len(sizes) > 3 and sizes[1] >= 1 << 20
+
+
 def test_landing_reader_counts_rows_and_malformed_records(spark, tmp_path):
     (tmp_path / "d1").mkdir()
     names = [f.name for f in AUTHORS.raw.fields if f.name != "landing_file"]
