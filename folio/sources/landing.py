@@ -77,3 +77,10 @@ def malformed_records(spark: SparkSession, landing_root: str, entity: Entity) ->
         .csv(landing_glob(landing_root, entity))
     )
     return df.agg(*_malformed(fields)).first()[0]
+
+
+def read_landing_text(spark: SparkSession, landing_root: str, entity: Entity) -> DataFrame:
+    """The entity's allow-listed landing files with the columns that their
+    headers name, all as text.  Files whose headers differ fail the read."""
+    options = read_options(entity.escape, LANDING_TIMESTAMP_FORMAT, entity.multiline)
+    return spark.read.options(**options, enforceSchema="false").csv(landing_glob(landing_root, entity))

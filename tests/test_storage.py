@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from folio.plans.landing_types import inferred_types
 from folio.schemas import AUTHORS
 from folio.sources.csv import export_csv, load_staging, read_processed
-from folio.sources.landing import malformed_records, read_landing
+from folio.sources.landing import malformed_records, read_landing, read_landing_text
 from folio.sources.storage import compact_table, read_by_month, write_by_month
 from folio.sources.warehouse import Warehouse
 
@@ -143,3 +144,26 @@ def test_landing_reader_counts_rows_and_malformed_records(spark, tmp_path):
     (tmp_path / "d1" / AUTHORS.file_name).write_text("\n".join([",".join(["x", *names[1:]]), good]) + "\n")
     with pytest.raises(Exception, match="header"):
         read_landing(spark, str(tmp_path), AUTHORS).collect()
+
+
+def test_types_are_found_from_landing_text(spark, tmp_path):
+    values = {
+        "n": (["7", "", "-12"], "bigint"),
+        "big": (["7", "9223372036854775808", "1"], "double"),
+        "x": (["7", "NaN", "-1.5E3"], "double"),
+        "t": (["2020-01-31 10:00:00.000001", "", "2020-02-29 00:00:00"], "timestamp_ntz"),
+        "no_day": (["2020-01-31 10:00:00", "2020-02-30 10:00:00", ""], "string"),
+        "zoned": (["2020-01-31 10:00:00+01:00", "", ""], "string"),
+        "flag": (["true", "FALSE", ""], "boolean"),
+        "mixed": (["true", "1", ""], "string"),
+        "none": (["", "", ""], "string"),
+        "line": (['"7\n"', "8", "9"], "string"),
+    }
+    rows = list(zip(*[v for v, _ in values.values()]))
+    for day, part in enumerate((rows[:1], rows[1:])):
+        (tmp_path / f"d{day}").mkdir()
+        lines = [",".join(values), *map(",".join, part)]
+        (tmp_path / f"d{day}" / AUTHORS.file_name).write_text("\n".join(lines) + "\n")
+    (tmp_path / "d0" / "notes.csv").write_text("n\nnot a number\n")
+    found = inferred_types(read_landing_text(spark, str(tmp_path), AUTHORS)).collect()
+    assert {r.column_name: r.inferred_type for r in found} == {c: t for c, (_, t) in values.items()}
