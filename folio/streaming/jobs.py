@@ -39,12 +39,10 @@ def _keep_drops(
     spark: SparkSession, landing_root: str, entity: Entity, order, table: MergedTable, checkpoint: str, interval: str | None
 ) -> MergedTable:
     """Clean the rows of each drop once and add them to ``table``."""
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.where(allowed(entity) & F.col(entity.key).isNotNull() & F.col(VERSION_COL).isNotNull())
-        table.write(epoch, clean_columns(rows.withColumn(ORDER, order), entity, keep=(ORDER,)))
-
-    run(drop_stream(spark, landing_root, entity), handle, checkpoint, interval)
+    rows = drop_stream(spark, landing_root, entity)
+    rows = rows.where(allowed(entity) & F.col(entity.key).isNotNull() & F.col(VERSION_COL).isNotNull())
+    cleaned = clean_columns(rows.withColumn(ORDER, order), entity, keep=(ORDER,))
+    run(cleaned, lambda batch, epoch: table.write(epoch, batch), checkpoint, interval)
     return table
 
 

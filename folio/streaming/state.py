@@ -55,11 +55,9 @@ class EpochTable:
             return self.initial
         return self.spark.read.schema(self.initial.schema).parquet(self.path(earlier[-1]))
 
-    def write(self, epoch: int, df: DataFrame) -> DataFrame:
-        """Write version ``epoch`` (replacing a partial or replayed one) and
-        return it as a table."""
+    def write(self, epoch: int, df: DataFrame) -> None:
+        """Write version ``epoch``, replacing a partial or replayed one."""
         df.write.mode("overwrite").parquet(self.path(epoch))
-        return self.spark.read.schema(self.initial.schema).parquet(self.path(epoch))
 
     def current(self) -> DataFrame:
         done = self.complete()
@@ -85,7 +83,7 @@ class MergedTable:
         self.merged = EpochTable(spark, root + "/merged", initial)
 
     def write(self, epoch: int, rows: DataFrame) -> None:
-        self.log.write(epoch, rows.select(*self.log.initial.columns))
+        self.log.write(epoch, rows)
         if (epoch + 1) % self.merge_every == 0:
             self.merged.write(epoch, self._state([e for e in self.merged.complete() if e < epoch]))
 
