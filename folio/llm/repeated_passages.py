@@ -60,12 +60,17 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts), kind))
 
 
-def _shared(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` (id, at, value) whose value several ids have, each with the
-    first (id, at) of its value; the first id's own rows are left out."""
+def _blocks(rows: DataFrame, path: str) -> DataFrame:
+    """The values of ``rows`` (id, at, value) that several ids have, each with
+    its ``first`` (id, at)."""
     first = rows.groupBy("value").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("_last"))
-    first = stored(first.where(F.col("first.id") != F.col("_last")).drop("_last"), path)
-    return rows.join(first, "value").where(F.col("id") != F.col("first.id")).select(
+    return stored(first.where(F.col("first.id") != F.col("_last")).drop("_last"), path)
+
+
+def _shared(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``rows`` (id, at, value) that have a value of ``blocks``, each with the
+    first (id, at) of it; the first id's own rows are left out."""
+    return rows.join(blocks, "value").where(F.col("id") != F.col("first.id")).select(
         "id", "at", F.col("first.id").alias("first_id"), (F.col("at") - F.col("first.at")).alias("shift")
     )
 
@@ -110,13 +115,17 @@ def repeated_passages(
 
     kept = map_texts(texts, "text", ["id"], "at array<int>, value array<bigint>", suffixes)
     kept = stored(kept.select("id", F.explode(F.arrays_zip("at", "value")).alias("s")).select("id", "s.*"), work + "/suffixes")
-    matched = _shared(kept, work + "/blocks").withColumn("end", F.col("at") + width)
+    blocks = _blocks(kept, work + "/blocks")
+    matched = _shared(kept, blocks).withColumn("end", F.col("at") + width)
     runs = stored(_joined(matched), work + "/runs")
 
     # the first and last suffix of a run see all that may lie beyond it; short runs have no others
     ends = runs.select("id", F.explode(F.array("at", "last")).alias("at"))
     firsts = runs.select(F.col("first_id").alias("id"), F.explode(F.array(F.col("at") - F.col("shift"), F.col("last") - F.col("shift"))).alias("at"))
-    asked = ends.unionByName(firsts).distinct().groupBy("id").agg(F.array_join(F.collect_list("at"), " ").alias("asked"))
+    # runs lead to the first place of a value only, but the passage may stand at a later one of the same document
+    places = blocks.select("value", F.col("first.id").alias("id"), F.col("first.at").alias("_first"))
+    later = kept.join(places, ["id", "value"]).where(F.col("at") != F.col("_first")).select("id", "at")
+    asked = ends.unionByName(firsts).unionByName(later).distinct().groupBy("id").agg(F.array_join(F.collect_list("at"), " ").alias("asked"))
 
     def around():
         def hashes(texts: list[bytes]) -> list:
@@ -134,7 +143,7 @@ def repeated_passages(
     both = texts.join(stored(asked, work + "/asked"), "id").select("id", F.concat_ws("\n", "asked", "text").alias("text"))
     beyond = map_texts(both, "text", ["id"], "at array<int>, value array<bigint>", around)
     beyond = stored(beyond.select("id", F.explode(F.arrays_zip("at", "value")).alias("s")).select("id", "s.*"), work + "/ends")
-    extended = _shared(beyond, work + "/end_blocks").withColumn("end", F.col("at") + min_words)
+    extended = _shared(beyond, _blocks(beyond, work + "/end_blocks")).withColumn("end", F.col("at") + min_words)
     pieces = runs.where(F.col("end") - F.col("at") >= min_words).select(extended.columns).unionByName(extended)
     merged = _joined(pieces.withColumn("shift", F.lit(0)))
     return merged.select(F.col("id").alias(id_col), F.col("at").alias("start"), "end", "first_id")

@@ -77,6 +77,19 @@ def test_repeated_passages_equal_brute_force(spark):
     assert got == want
 
 
+def test_passages_whose_opening_stands_earlier_too(spark):
+    # of each pair of documents, the first also has the passage's opening on its own; all words are made up
+    rng = random.Random(6)
+    rows, want = [], []
+    for i in range(0, 400, 2):
+        opening, rest, *other = ([f"{rng.getrandbits(40):x}" for _ in range(n)] for n in (40, rng.choice([12, 35]), 30, 30, 30))
+        passage = opening + rest
+        rows += [(i, " ".join(other[0] + opening + other[1] + passage)), (i + 1, " ".join(other[2] + passage))]
+        want.append((i + 1, 30, 30 + len(passage), i))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, repeated_passages(df, run_dir(spark, "passages")).collect())) == want
+
+
 def test_peeling_finds_all_differences(spark):
     rng = random.Random(1)
     rows = [(i, rng.sample(range(90), rng.randint(0, 60)), rng.sample(range(90), rng.randint(0, 60))) for i in range(100)]
