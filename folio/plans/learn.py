@@ -10,6 +10,10 @@ under a fresh folder of the shared directory.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import add
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -128,6 +132,26 @@ def _dot(a: str, b: str):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
+def _unrolled(a: str, b: str, rank: int):
+    """:func:`_dot` of arrays of ``rank`` numbers, compiled for use on many pairs."""
+    return reduce(add, [F.col(a)[i].cast("double") * F.col(b)[i] for i in range(rank)])
+
+
+def _cells(items: DataFrame, work: str, rank: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """``items`` (b, factors) with the ``cell`` of similar books each is in,
+    and the cells with their ``centre`` and ``radius``."""
+    points = items.withColumn("point", array_to_vector("factors"))
+    size = min(1000, math.ceil(math.sqrt(items.count())))
+    model = KMeans(k=max(size, 2), featuresCol="point", predictionCol="cell", maxIter=5, seed=seed).fit(points)
+    placed = stored(model.transform(points).drop("point"), work + "/placed")
+    centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+    # at most 1000 short rows
+    cells = F.broadcast(items.sparkSession.createDataFrame(centres, "cell int, centre array<double>"))
+    away = F.sqrt(reduce(add, [(F.col("factors")[i] - F.col("centre")[i]) ** 2 for i in range(rank)]))
+    radii = placed.join(cells, "cell").groupBy("cell").agg(F.max(away).alias("radius"))
+    return placed, stored(radii.join(cells, "cell"), work + "/cells")
+
+
 def _block(position):
     """Blocks of positions: 1, 2-3, 4-7, 8-15 and so on."""
     return F.floor(F.log2(position)).cast("int")
@@ -152,13 +176,14 @@ def recommend_unread(
 ) -> DataFrame:
     """Top-k unread books per user from implicit-feedback ALS.
 
+    These are the books that the user's own factors rank highest among all.
     Users are clustered by their factors into ``tastes``, and all books are
-    ranked once for each.  A user who has read n books takes the first n + k
-    books of their taste's list or somewhat more, so at least k unread ones
-    remain whenever there are as many; these are scored with the user's own
-    factors.  Candidates thus grow with the history, not with users times
-    books.  Steps are written under the new folder ``work``.  An empty history
-    gives no rows.
+    ranked once for each.  A user who has read n books first takes the first
+    n + k books of their taste's list or somewhat more; the k-th best unread one
+    of these is the score to beat.  Books lie in cells of similar ones, and a
+    cell's centre and radius tell the most that any of its books can score, so
+    only cells that may beat that score are looked through.  Steps are written
+    under the new folder ``work``.  An empty history gives no rows.
     """
     users = stored(_short_ids(history, "user_id", "u"), work + "/users")
     books = stored(_short_ids(history, "book_id", "b"), work + "/books")
@@ -181,8 +206,19 @@ def recommend_unread(
     wanted = wanted.select("u", "taste", F.explode(F.sequence(F.lit(0), _block(F.col("depth")))).alias("block"))
     unread = wanted.join(ranked, ["taste", "block"]).select("u", "b").join(read, ["u", "b"], "left_anti")
 
-    scored = unread.join(readers, "u").join(items, "b").select("u", "b", _dot("likes", "factors").alias("score"))
-    top = top_k_per_group(scored, "u", "b", "score", k)
+    first = unread.join(readers, "u").join(items, "b").select("u", "b", _unrolled("likes", "factors", rank).alias("score"))
+    floors = top_k_per_group(first, "u", "b", "score", k).where(F.col("position") == k).select("u", F.col("score").alias("floor"))
+    # a user without k unread books has no score to beat
+    seekers = readers.join(floors, "u", "left").select("u", "likes", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+    seekers = stored(seekers.withColumn("length", F.sqrt(_unrolled("likes", "likes", rank))), work + "/seekers")
+
+    placed, cells = _cells(items, work, rank, seed)
+    most = _unrolled("likes", "centre", rank) + F.col("length") * F.col("radius")
+    # the margin is for rounding
+    open_cells = seekers.join(F.broadcast(cells), most + 1e-6 * (1 + F.abs(most)) >= F.col("floor")).select("u", "likes", "floor", "cell")
+    scored = open_cells.join(placed, "cell").select("u", "b", "floor", _unrolled("likes", "factors", rank).alias("score"))
+    better = scored.where(F.col("score") >= F.col("floor")).drop("floor").join(read, ["u", "b"], "left_anti")
+    top = top_k_per_group(better, "u", "b", "score", k)
     return top.join(users, "u").join(books, "b").select("user_id", "position", "book_id", "score")
 
 

@@ -2,7 +2,9 @@
 on the sf0.01 tables."""
 
 import random
+from collections import defaultdict
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -65,6 +67,24 @@ def test_recommendations_follow_shared_taste(spark, tmp_path):
     assert alike >= 0.95 * len(got)
 
 
+def test_recommendations_are_the_best_of_all_books(spark, tmp_path):
+    draw = random.Random(7)
+    rows = [(u, b, float(draw.randint(1, 6))) for u in range(150) for b in draw.sample(range(600), draw.choice([2, 3, 20]))]
+    history = spark.createDataFrame(rows, "user_id bigint, book_id bigint, preference double")
+    got = defaultdict(list)
+    for r in learn.recommend_unread(history, str(tmp_path / "a"), tastes=4).orderBy("user_id", "position").collect():
+        got[r.user_id].append(r.score)
+
+    def table(name):
+        return spark.read.parquet(str(tmp_path / "a" / name)).collect()
+
+    users, read = {r.u: r.user_id for r in table("users")}, {(r.u, r.b) for r in table("read")}
+    items = table("items")
+    for r in table("readers"):
+        scores = [sum(x * y for x, y in zip(r.likes, i.factors)) for i in items if (r.u, i.b) not in read]
+        assert got[users[r.u]] == pytest.approx(sorted(scores, reverse=True)[:10], abs=1e-9)
+
+
 def test_no_history_gives_no_recommendations(spark, tmp_path):
     none = spark.createDataFrame([], "user_id bigint, book_id bigint, preference double")
     assert learn.recommend_unread(none, str(tmp_path / "a")).collect() == []
