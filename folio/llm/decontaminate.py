@@ -1,21 +1,24 @@
 """Finding and removing passages of benchmark items in training documents.
 
-All items go into one generalised suffix automaton over their words.  Each
+The items go into a generalised suffix automaton over their words.  Each
 document is streamed through it word by word; the automaton always knows the
 longest run of words ending here that some item has too.  Where that run
-reaches the length of a window, the state names the items concerned.
+reaches the length of a window, the state names the items concerned.  A large
+benchmark is dealt into parts with an automaton each, one in memory at a time.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.texts import map_texts
 from folio.sources.tables import read_table
+from folio.sources.workdir import run_dir, stored
 
 #: Digits, letters in lower case, and all bytes of characters beyond ASCII; the rest separates words.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
@@ -137,6 +140,46 @@ class ItemAutomaton:
         return spans, items
 
 
+class Items:
+    """Benchmark items (name, text).  Only these travel to the workers; each
+    builds the automaton when it first needs it."""
+
+    def __init__(self, rows: list[tuple[str, str]], width: int):
+        self.rows, self.width = rows, width
+
+    @cached_property
+    def automaton(self) -> ItemAutomaton:
+        return ItemAutomaton([(i, words_of(text.encode())) for i, (_, text) in enumerate(self.rows)], self.width)
+
+    def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], list[str]]:
+        """:meth:`ItemAutomaton.search` with the items' sorted names."""
+        spans, found = self.automaton.search(words)
+        return spans, sorted({self.rows[i][0] for i in found})
+
+
+def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, those that overlap or touch as one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            start, end = joined[-1][0], max(end, joined.pop()[1])
+        joined.append((start, end))
+    return joined
+
+
+def _structs(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    return [{"start": a, "end": b} for a, b in spans]
+
+
+def _measures(text: bytes, n_words: int, spans: list[tuple[int, int]]) -> tuple:
+    """``n_words``, ``n_hit``, ``spans`` and ``cut_text`` of a text."""
+    return n_words, sum(b - a for a, b in spans), _structs(spans), without_spans(text, spans) if spans else None
+
+
+_SPANS = "array<struct<start:int,end:int>>"
+_MEASURES = f"n_words long, n_hit long, spans {_SPANS}, cut_text string"
+
+
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> str:
     """``text`` without the given spans of word positions."""
     words = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(_WORD_BYTES))]
@@ -155,7 +198,7 @@ def benchmark_hits(
     item_id: str = "item_id",
     item_text: str = "text",
     width: int = 10,
-    max_item_bytes: int = 64_000_000,
+    part_bytes: int = 4_000_000,
 ) -> DataFrame:
     """Columns ``keep`` (all but the text by default) with, for every whole
     text, ``n_words``, ``n_hit`` (words inside item windows), ``spans`` (these
@@ -163,40 +206,78 @@ def benchmark_hits(
     strings, of the items whose windows occur) and ``cut_text`` (the text
     without the spans; NULL if there are none).
 
-    The items' automaton goes to every task, so their text may take at most
-    ``max_item_bytes``; a larger benchmark raises ValueError and can be given
-    in parts.  NULL or wordless texts and items match nothing; an item without
-    an id is named ''; items that share an id count as one.  Empty tables give
-    no rows or no hits.
+    Items are dealt into parts of about ``part_bytes`` of text, as an automaton
+    takes some 85 times the memory of its text.  All texts are streamed through
+    every part, and what the parts find is put together, so that the result is
+    the same for any number of parts.  NULL or wordless texts and items match
+    nothing; an item without an id is named ''; items that share an id count as
+    one.  Empty tables give no rows or no hits.
     """
+    spark = df.sparkSession
     items = items.select(item_id, item_text).where(F.col(item_text).isNotNull())
     size = items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    if size > max_item_bytes:
-        raise ValueError(f"the items have {size} bytes of text; give at most {max_item_bytes} at once")
-    rows = items.collect()
-    names = ["" if item is None else str(item) for item, _ in rows]
-    built = ItemAutomaton([(i, words_of(text.encode())) for i, (_, text) in enumerate(rows)], width)
-    shared = df.sparkSession.sparkContext.broadcast(built)
-
-    def start():
-        automaton = shared.value
-
-        def search(texts: list[bytes]) -> list:
-            lists = list(map(words_of, texts))
-            hits = list(map(automaton.search, lists))
-            return [
-                list(map(len, lists)),
-                [sum(b - a for a, b in spans) for spans, _ in hits],
-                [[{"start": a, "end": b} for a, b in spans] for spans, _ in hits],
-                [sorted({names[i] for i in found}) for _, found in hits],
-                [without_spans(t, spans) if spans else None for t, (spans, _) in zip(texts, hits)],
-            ]
-
-        return search
-
+    parts = max(1, -(-size // part_bytes))
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
-    made = "n_words long, n_hit long, spans array<struct<start:int,end:int>>, items array<string>, cut_text string"
-    return map_texts(df, text_col, keep, made, start)
+    keep = [c for c in keep if c not in ("n_words", "n_hit", "spans", "items", "cut_text")]
+    columns = [*[F.col(f"`{c}`") for c in keep], "n_words", "n_hit", "spans", "items", "cut_text"]
+
+    def part(n: int):
+        rows = items.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(parts)) == n).collect()
+        return spark.sparkContext.broadcast(Items([("" if i is None else str(i), text) for i, text in rows], width))
+
+    if parts == 1:
+        shared = part(0)
+
+        def whole():
+            def search(texts: list[bytes]) -> list:
+                lists = list(map(words_of, texts))
+                hits = list(map(shared.value.search, lists))
+                made = [_measures(t, len(words), spans) for t, words, (spans, _) in zip(texts, lists, hits)]
+                return [*([m[i] for m in made] for i in range(4)), [names for _, names in hits]]
+
+            return search
+
+        return map_texts(df, text_col, keep, f"{_MEASURES}, items array<string>", whole).select(columns)
+
+    work = run_dir(spark, "benchmark_hits")
+    needed = [F.col(f"`{c}`") for c in dict.fromkeys([*keep, text_col])]
+    docs = stored(df.select(*needed, F.monotonically_increasing_id().alias("_row")), work + "/texts")
+
+    def searched(n: int) -> DataFrame:
+        shared = part(n)
+
+        def start():
+            def search(texts: list[bytes]) -> list:
+                hits = [shared.value.search(words_of(t)) for t in texts]
+                return [[_structs(spans) for spans, _ in hits], [names for _, names in hits]]
+
+            return search
+
+        found = map_texts(docs, text_col, ["_row"], f"_spans {_SPANS}, _items array<string>", start)
+        found = stored(found.where(F.size("_spans") > 0), f"{work}/part_{n}")
+        shared.unpersist()
+        return found
+
+    found = reduce(DataFrame.unionByName, map(searched, range(parts))).groupBy("_row").agg(
+        F.array_join(F.flatten(F.collect_list(F.transform("_spans", lambda s: F.concat_ws(" ", s["start"], s["end"])))), " ").alias("_spans"),
+        F.flatten(F.collect_list("_items")).alias("_items"),
+    )
+
+    def together():
+        def measure(texts: list[bytes]) -> list:
+            made = []
+            for text in texts:
+                ends, _, text = text.partition(b"\n")
+                ends = list(map(int, ends.split()))
+                made.append(_measures(text, len(words_of(text)), joined_spans(list(zip(ends[::2], ends[1::2])))))
+            return [[m[i] for m in made] for i in range(4)]
+
+        return measure
+
+    spans_first = F.concat(F.coalesce("_spans", F.lit("")), F.lit("\n"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
+    both = docs.join(found, "_row", "left").withColumn("_both", spans_first)
+    names = F.array_sort(F.array_distinct(F.coalesce("_items", F.array().cast("array<string>"))))
+    return map_texts(both, "_both", [*keep, "_items"], _MEASURES, together).withColumn("items", names).select(columns)
 
 
 def decontaminated(
@@ -205,9 +286,9 @@ def decontaminated(
     """``df`` without its benchmark passages: they are cut from the texts, and
     rows with more than ``max_coverage`` of their words in such passages go
     altogether.  Columns and all other rows, NULL texts included, stay."""
-    found = benchmark_hits(df.withColumn("_whole", F.col(text_col)), items, text_col, **options)
+    found = benchmark_hits(df, items, text_col, keep=df.columns, **options)
     kept = found.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    return kept.withColumn(text_col, F.coalesce("cut_text", "_whole")).select(*df.columns)
+    return kept.withColumn(text_col, F.coalesce("cut_text", text_col)).select(*df.columns)
 
 
 def document_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

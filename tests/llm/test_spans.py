@@ -101,3 +101,18 @@ def test_benchmark_passages_are_cut(spark):
     assert left.columns == df.columns
     assert sorted((r.doc_id, r.text) for r in left.collect() if r.text) == [(1, f"{filler} ! End."), (3, "clean")]
     assert benchmark_hits(df, items.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_benchmark_in_parts_gives_the_same(spark):
+    rng = random.Random(8)
+    vocabulary = ["a", "B", "é", "c1", "-", ".d", "\n"]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 60))) for _ in range(300)]
+    df = spark.createDataFrame([(i % 250, t) for i, t in enumerate([None, *texts])], "doc_id long, text string")
+    names = [None, *range(30), 3]
+    items = spark.createDataFrame([(i, " ".join(rng.choices(vocabulary, k=9))) for i in names], "item_id long, text string")
+    whole, parts = (benchmark_hits(df, items, width=4, part_bytes=n) for n in (10_000, 60))
+    assert whole.columns == parts.columns
+    found = sorted(map(repr, whole.collect()))
+    assert found == sorted(map(repr, parts.collect())) and any("start" in r for r in found)
+    cut = [sorted(map(repr, decontaminated(df, items, width=4, part_bytes=n).collect())) for n in (10_000, 60)]
+    assert cut[0] == cut[1]
