@@ -23,26 +23,20 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, columns: list[str] | N
     return kept.select(*columns).unionByName(batch.select(*columns))
 
 
+def newer_only(target: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
+    """The rows of ``batch`` (whose rows of one key share one version, its
+    latest) without those keys of which ``target`` holds a newer version."""
+    incoming = batch.groupBy(key).agg(F.max(version).alias("_in_v")).where(F.col(key).isNotNull())
+    stored = target.groupBy(key).agg(F.max(version).alias("_st_v"))
+    stored_wins = incoming.join(stored, on=key, how="inner").where(F.col("_in_v") < F.col("_st_v")).select(key)
+    return batch.join(stored_wins, on=key, how="left_anti")
+
+
 def upsert_newer_only(
     target: DataFrame, batch: DataFrame, key: str, version: str, columns: list[str] | None = None
 ) -> DataFrame:
-    """Upsert that never lets an older incoming version replace a newer
-    stored one.
-
-    For a key present on both sides, the batch rows (which share one
-    version, the key's latest) replace the stored rows only when their
-    version is at least the greatest stored version; otherwise the stored
-    rows stay and the batch rows of that key are dropped.  Keys on one
-    side only behave as in :func:`upsert`.
+    """Upsert that never lets an older incoming version replace a newer stored
+    one: such keys keep their stored rows.  Keys on one side only behave as in
+    :func:`upsert`.
     """
-    columns = columns or target.columns
-    incoming = batch.groupBy(key).agg(F.max(version).alias("_in_v")).where(F.col(key).isNotNull())
-    stored = target.groupBy(key).agg(F.max(version).alias("_st_v"))
-    # keys where the stored rows win: present on both sides with a newer stored version
-    stored_wins = (
-        incoming.join(stored, on=key, how="inner")
-        .where(F.col("_in_v") < F.col("_st_v"))
-        .select(key)
-    )
-    accepted = batch.join(stored_wins, on=key, how="left_anti")
-    return upsert(target, accepted, key, columns)
+    return upsert(target, newer_only(target, batch, key, version), key, columns or target.columns)

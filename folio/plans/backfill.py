@@ -1,4 +1,4 @@
-"""The six marts for every calendar month at once, appended to the mart tables."""
+"""The six marts for every calendar month at once, added to the mart tables."""
 
 from __future__ import annotations
 
@@ -46,11 +46,13 @@ def monthly_marts(reviews: DataFrame, authors: DataFrame, books: DataFrame, k: i
 
 
 def append_months(months: dict[str, DataFrame], tables: Warehouse, work: str) -> DataFrame:
-    """Append the monthly marts to the mart tables, made where they are
-    missing, and return one row per row added."""
+    """Add the monthly marts to the mart tables, made where they are missing,
+    and return one row per row added.  Months built before are replaced, and
+    the files of all other months stay as they are."""
     tables.create_missing(MART_SCHEMAS)
     added = {name: stored(df, f"{work}/{name}") for name, df in months.items()}
-    tables.append({name: df.drop("month") for name, df in added.items()})
+    built = union_all([df.select("month") for df in added.values()]).distinct()
+    tables.replace_months(added, [r.month for r in built.collect()])
 
     def summary(name: str, df: DataFrame) -> DataFrame:
         def metric(*names: str) -> Column:
@@ -70,8 +72,8 @@ def append_months(months: dict[str, DataFrame], tables: Warehouse, work: str) ->
 
 
 def marts_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the six marts for every calendar month and append each month's
-    rows to the mart tables, keeping what they held."""
+    """Build the six marts for every calendar month and add each month's rows
+    to the mart tables, keeping those of other months."""
     work = run_dir(spark, "marts_backfill")
     narrow = upserted(spark, tables_dir, REVIEWS).select("review_id", "author_id", "book_id", "review_rating", VERSION_COL)
     months = monthly_marts(

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.operators import upsert, upsert_newer_only
+from folio.operators.upsert import newer_only, upsert
 from folio.plans import sqltext as _sql
 from folio.plans.clean import clean_feed
 from folio.schemas import AUTHORS, BOOKS, ENTITIES, REVIEWS, USERS, VERSION_COL, Entity
 from folio.sources.tables import allowed, read_feed, read_store, read_table
 from folio.sources.warehouse import Warehouse
-from folio.sources.workdir import run_dir
+from folio.sources.workdir import run_dir, stored
 
 
 def cleaned(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
@@ -45,8 +45,16 @@ def as_table(spark: SparkSession, name: str, df: DataFrame, required: str | None
     return warehouse.read(name)
 
 
-def _upsert_table(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
-    return as_table(spark, entity.name, upserted(spark, tables_dir, entity), entity.key)
+def _upsert_table(spark: SparkSession, entity: Entity, stored_rows: DataFrame, batch: DataFrame, run: str) -> DataFrame:
+    tables = Warehouse(spark, f"{run}/warehouse", {entity.name: stored_rows})
+    tables.upsert({entity.name: batch}, {entity.name: entity.key})
+    return tables.read(entity.name)
+
+
+def _upsert_feed(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
+    run = run_dir(spark, entity.name)
+    batch = stored(cleaned(spark, tables_dir, entity).select(entity.columns), f"{run}/batch")
+    return _upsert_table(spark, entity, read_store(spark, tables_dir, entity), batch, run)
 
 
 def warehouse_state(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -59,29 +67,30 @@ def warehouse_state(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
 
 def upsert_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors warehouse after replacing every stored row of an incoming author id."""
-    return _upsert_table(spark, tables_dir, AUTHORS)
+    return _upsert_feed(spark, tables_dir, AUTHORS)
 
 
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews warehouse after replacing every stored row of an incoming review id."""
-    return _upsert_table(spark, tables_dir, REVIEWS)
+    return _upsert_feed(spark, tables_dir, REVIEWS)
 
 
 def upsert_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books warehouse after replacing every stored row of an incoming book id."""
-    return _upsert_table(spark, tables_dir, BOOKS)
+    return _upsert_feed(spark, tables_dir, BOOKS)
 
 
 def upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users warehouse after replacing every stored row of an incoming user id."""
-    return _upsert_table(spark, tables_dir, USERS)
+    return _upsert_feed(spark, tables_dir, USERS)
 
 
 def upsert_reviews_newer_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews upsert in which an older incoming version never replaces a newer stored one."""
-    batch = as_table(spark, "reviews_batch", cleaned(spark, tables_dir, REVIEWS))  # read four times
-    merged = upsert_newer_only(read_store(spark, tables_dir, REVIEWS), batch, REVIEWS.key, VERSION_COL, REVIEWS.columns)
-    return as_table(spark, REVIEWS.name, merged, REVIEWS.key)
+    run, rows = run_dir(spark, REVIEWS.name), read_store(spark, tables_dir, REVIEWS)
+    batch = stored(cleaned(spark, tables_dir, REVIEWS).select(REVIEWS.columns), f"{run}/batch")
+    accepted = stored(newer_only(rows, batch, REVIEWS.key, VERSION_COL).select(REVIEWS.columns), f"{run}/accepted")
+    return _upsert_table(spark, REVIEWS, rows, accepted, run)
 
 
 # -- the refresh job -----------------------------------------------------------
@@ -101,16 +110,16 @@ def refresh_warehouse(
     spark: SparkSession, feeds: dict[str, DataFrame], warehouse: Warehouse
 ) -> list[tuple[str, int, int, int, int]]:
     """Clean each entity's allow-listed feed rows and upsert them into the
-    warehouse, publishing all four tables together.
+    warehouse; a table that already exists has only the buckets replaced that
+    hold incoming ids.
 
     ``feeds`` maps entity names to their raw feeds (all landing files); an
     entity whose feed has no allow-listed row keeps its table contents.
     Each cleaned batch is first written as a staging table (computed once,
     then read by the upsert); every write refuses NULL keys inside the
-    write job itself, and nothing is published unless all four writes
-    succeed.  Row counts come from the written Parquet footers.  Rerunning
-    on the same landing area gives the same tables, because the upsert is
-    idempotent.
+    write job itself.  Row counts come from the written Parquet footers.
+    Rerunning on the same landing area gives the same tables, because the
+    upsert is idempotent, and so mends a run that failed halfway.
     """
     staging = Warehouse(spark, warehouse.root + "/_staging_batches")
     batches = {
@@ -119,15 +128,12 @@ def refresh_warehouse(
         if name in feeds
     }
     staged = staging.write(batches, required={name: ENTITIES[name].key for name in batches})
-    writes = {}
-    for name, path in staged.items():
-        e = ENTITIES[name]
-        batch = spark.read.schema(e.schema).parquet(path)
-        writes[name] = upsert(warehouse.read(name).select(*e.columns), batch, e.key, e.columns)
-    published = warehouse.write(writes, required={name: ENTITIES[name].key for name in writes})
+    keys = {name: ENTITIES[name].key for name in staged}
+    written = {name: spark.read.schema(ENTITIES[name].schema).parquet(path) for name, path in staged.items()}
+    published = warehouse.upsert(written, keys)
     report = []
-    for name in writes:
-        b = spark.read.parquet(staged[name]).count()
+    for name in staged:
+        b = written[name].count()
         n = spark.read.parquet(published[name]).count()
         report.append((name, b, n - b, n, 0))
     return report

@@ -51,5 +51,5 @@ def compact_table(warehouse: Warehouse, table: str, target_bytes: int = 128 * MB
     if src is None:
         raise KeyError(f"{table!r} has no stored version to compact")
     n = max(1, folder_bytes(spark, src) // target_bytes)
-    df = spark.read.parquet(src).repartition(int(n))
+    df = warehouse.read(table).repartition(int(n))
     return warehouse.write({table: df})[table]

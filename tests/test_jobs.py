@@ -38,8 +38,8 @@ def test_refresh_counts_and_rerun(spark, sf001):
     second = {r[0]: r[3] for r in refresh_warehouse(spark, feeds, wh)}
     assert second == {name: first[name][3] for name in first}
     for name in ENTITIES:
-        a = spark.read.parquet(wh.current_path(name))
-        assert a.exceptAll(warehouse.upserted(spark, sf001, ENTITIES[name])).count() == 0
+        assert wh.versions(name) == [1]  # the second run replaced buckets in place
+        assert wh.read(name).exceptAll(warehouse.upserted(spark, sf001, ENTITIES[name])).count() == 0
 
 
 def test_feed_without_allowed_file_keeps_table(spark, sf001):

@@ -122,7 +122,7 @@ def test_create_tables(spark, odd):
     assert authors[0] == ("author_id", "bigint", True) and authors[-1] == ("record_create_timestamp", "timestamp_ntz", False)
 
 
-def test_backfill_appends_every_month(spark, tmp_path):
+def test_backfill_adds_every_month_once(spark, tmp_path):
     nan = float("nan")
     reviews = reviews_of(
         spark,
@@ -149,5 +149,5 @@ def test_backfill_appends_every_month(spark, tmp_path):
         ],
         key=str,
     )
-    assert tables.read("popular_authors_review_count").count() == 4
+    assert tables.read("popular_authors_review_count").count() == 2  # the second run replaced the first one's months
     assert tables.read("best_books").schema == MART_SCHEMAS["best_books"]
