@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.plans.clean import clean_columns
-from folio.schemas import LANDING_COL, VERSION_COL, Entity
-from folio.sources.tables import allowed
+from folio.schemas import VERSION_COL, Entity
+from folio.sources.tables import allowed, drop_name
 from folio.streaming.drops import drop_stream
 from folio.streaming.state import EpochTable, MergedTable
 
@@ -59,8 +59,8 @@ def stream_upsert(
     the last drop, by name, that holds it, and its stored rows if none does.  A
     drop with an older version still replaces the rows of its ids (type-1
     upsert); the order in which files arrive makes no difference."""
-    # drop names and times sort as text
-    order = F.concat_ws(" ", LANDING_COL, F.col(VERSION_COL).cast("string"))
+    # drop names and times sort as text; the least character between them keeps a name before longer ones
+    order = F.concat_ws("\0", drop_name(), F.col(VERSION_COL).cast("string"))
     stored = initial.select(*entity.columns, F.lit("").alias(ORDER))
     table = MergedTable(spark, state_root, entity.key, ORDER, stored)
     return _keep_drops(spark, landing_root, entity, order, table, checkpoint, interval)
@@ -93,7 +93,11 @@ DAILY_SCHEMA = T.StructType(
     [T.StructField("day", T.DateType(), True), T.StructField("review_rows", T.LongType(), True)]
 )
 CLOCK_SCHEMA = T.StructType(
-    [T.StructField("max_event_time", T.TimestampNTZType(), True), T.StructField("late_rows", T.LongType(), True)]
+    [
+        T.StructField("max_event_time", T.TimestampNTZType(), True),
+        T.StructField("late_rows", T.LongType(), True),
+        T.StructField("last_drop", T.StringType(), True),
+    ]
 )
 
 
@@ -114,14 +118,22 @@ def stream_daily_counts(
     the first drop.  A row at or before it is late: it is not counted and
     adds to the ``late_rows`` side metric kept with the event-time clock.
     Rows with no event time are ignored.
+
+    Which rows are late depends on the order of the drops, so a drop whose name
+    sorts before one already counted stops the stream with an error; it has to
+    be sent again under a later name.
     """
     counts = EpochTable(spark, state_root + "/daily", spark.createDataFrame([], DAILY_SCHEMA))
-    clock = EpochTable(spark, state_root + "/clock", spark.createDataFrame([(None, 0)], CLOCK_SCHEMA))
+    clock = EpochTable(spark, state_root + "/clock", spark.createDataFrame([(None, 0, None)], CLOCK_SCHEMA))
     ts = F.col(VERSION_COL)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        timed = batch.where(allowed(entity) & ts.isNotNull()).select(ts.alias("_t")).persist()
         prev_clock = clock.before(epoch)
+        last = prev_clock.select("last_drop").scalar()
+        early = F.raise_error(F.concat(F.lit("drop "), drop_name(), F.lit(" came after "), last)).cast("boolean")
+        in_order = F.coalesce(drop_name() > last, F.lit(True)) | early
+        timed = batch.where(allowed(entity) & ts.isNotNull() & in_order)
+        timed = timed.select(ts.alias("_t"), drop_name().alias("_drop")).persist()
         # the clock is one row, compared with every row as a scalar subquery;
         # with no earlier event time the comparison is NULL and nothing is late
         watermark = prev_clock.select(F.col("max_event_time") - F.lit(delay)).scalar()
@@ -138,10 +150,14 @@ def stream_daily_counts(
             .agg(F.sum("review_rows").cast("bigint").alias("review_rows"))
         )
         counts.write(epoch, merged)
-        step = tagged.agg(F.max("_t").alias("_m"), F.count_if("_late").alias("_l"))
-        new_clock = prev_clock.unionByName(
-            step.select(F.col("_m").alias("max_event_time"), F.col("_l").alias("late_rows"))
-        ).agg(F.max("max_event_time").alias("max_event_time"), F.sum("late_rows").cast("bigint").alias("late_rows"))
+        step = tagged.agg(
+            F.max("_t").alias("max_event_time"), F.count_if("_late").alias("late_rows"), F.max("_drop").alias("last_drop")
+        )
+        new_clock = prev_clock.unionByName(step).agg(
+            F.max("max_event_time").alias("max_event_time"),
+            F.sum("late_rows").cast("bigint").alias("late_rows"),
+            F.max("last_drop").alias("last_drop"),
+        )
         clock.write(epoch, new_clock)
         timed.unpersist()
 

@@ -5,8 +5,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from folio.schemas import LANDING_COL, REVIEWS
-from folio.streaming.jobs import stream_daily_counts, stream_upsert
+from folio.streaming.jobs import DAILY_SCHEMA, stream_daily_counts, stream_upsert
 from folio.streaming.state import EpochTable, MergedTable
 
 COLUMNS = [f.name for f in REVIEWS.raw.fields if f.name != LANDING_COL]
@@ -78,6 +80,27 @@ def test_upsert_takes_late_drops_whatever_their_file_time(spark):
     assert got == {1: 10, 2: 8, 3: 7, 4: 7}
 
 
+def test_upsert_takes_the_longer_of_two_drop_names_as_the_later(spark):
+    run = tempfile.mkdtemp(prefix="folio-stream-")
+    land = os.path.join(run, "landing")
+    write_drop(land, "2020-01-10-b", 0, [review(1, "2020-01-02 00:00:00.0")])
+    write_drop(land, "2020-01-10", 1, [review(1, "2020-01-09 00:00:00.0"), review(1, "2020-01-08 00:00:00.0")])
+    none = spark.createDataFrame([], REVIEWS.schema)
+    table = stream_upsert(spark, land, REVIEWS, none, os.path.join(run, "state"), os.path.join(run, "ck"))
+    assert [r.record_create_timestamp.day for r in table.current().collect()] == [2]
+
+
+def test_daily_counts_refuse_a_drop_out_of_order(spark):
+    run = tempfile.mkdtemp(prefix="folio-stream-")
+    land = os.path.join(run, "landing")
+    write_drop(land, "2020-01-11", 0, [review(1, "2020-01-10 12:00:00.0")])
+    write_drop(land, "2020-01-10", 1, [review(2, "2020-01-09 12:00:00.0")])
+    with pytest.raises(Exception, match="drop 2020-01-10 came after 2020-01-11"):
+        stream_daily_counts(spark, land, REVIEWS, os.path.join(run, "state"), os.path.join(run, "ck"))
+    counts = EpochTable(spark, os.path.join(run, "state", "daily"), spark.createDataFrame([], DAILY_SCHEMA))
+    assert [r.review_rows for r in counts.current().collect()] == [1]
+
+
 def test_merged_table_gives_the_same_rows_however_often_it_merges(spark):
     none = spark.createDataFrame([], "id bigint, v bigint, o bigint")
     for every in (1, 2, 64):
