@@ -62,6 +62,21 @@ def read_landing(spark: SparkSession, landing_root: str, entity: Entity, metric:
     return df.drop(CORRUPT)
 
 
+def read_records(spark: SparkSession, landing_root: str, entity: Entity) -> DataFrame | None:
+    """All records of the entity's allow-listed landing files, with
+    ``landing_file`` and, where a record doesn't fit the declared schema, its
+    whole text in :data:`CORRUPT`.  None if there is no such file."""
+    glob = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_glob(landing_root, entity))
+    if not glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(glob):
+        return None
+    fields = [f for f in entity.raw.fields if f.name != LANDING_COL]
+    options = read_options(entity.escape, LANDING_TIMESTAMP_FORMAT, entity.multiline)
+    rows = spark.read.schema(T.StructType([*fields, T.StructField(CORRUPT, T.StringType())])).options(
+        **options, enforceSchema="false", columnNameOfCorruptRecord=CORRUPT
+    ).csv(landing_glob(landing_root, entity))
+    return rows.select(*[f.name for f in fields], CORRUPT, landing_path().alias(LANDING_COL))
+
+
 def malformed_records(spark: SparkSession, landing_root: str, entity: Entity) -> int:
     """Count the landing records that do not fit the declared schema (a
     separate pass, for audits)."""

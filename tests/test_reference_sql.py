@@ -3,7 +3,7 @@ multiset) on the sf0.01 tables and on the odd tables (nulls, repeats)."""
 
 import pytest
 
-from folio.plans import analytics, clean, feeds, marts, quality, reviewing, tables, warehouse
+from folio.plans import analytics, clean, feeds, marts, people, periods, quality, reviewing, tables, warehouse
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -61,6 +61,9 @@ CASES = {
     "review_edit_lag": (reviewing.review_edit_lag, reviewing.REVIEW_EDIT_LAG_SQL),
     "book_keywords": (reviewing.book_keywords, reviewing.BOOK_KEYWORDS_SQL),
     "reviews_wide": (tables.reviews_wide, tables.REVIEWS_WIDE_SQL),
+    "book_rating_shifts": (periods.book_rating_shifts, periods.BOOK_RATING_SHIFTS_SQL),
+    "reviews_with_reader_then": (people.reviews_with_reader_then, people.REVIEWS_WITH_READER_THEN_SQL),
+    "similar_author_names": (people.similar_author_names, people.SIMILAR_AUTHOR_NAMES_SQL),
 }
 
 
