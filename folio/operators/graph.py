@@ -61,17 +61,19 @@ def connected_components(edges: DataFrame, a: str, b: str, work: str) -> DataFra
 
 def bipartite_components(edges: DataFrame, left: str, right: str, work: str) -> DataFrame:
     """Connected components of a bipartite graph given as (``left``,
-    ``right``) links with integer ids.  Returns one row per ``right`` node
-    with ``component_id`` = the smallest ``right`` id of its component."""
-    links = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
-    node = {side: F.concat(F.lit(side + ":"), F.col(c).cast("string")) for side, c in (("l", left), ("r", right))}
-    found = connected_components(links.select(node["l"].alias("a"), node["r"].alias("b")), "a", "b", work + "/graph")
-    rights = found.where(F.col("node").startswith("r:")).select(
-        F.substring("node", 3, 20).cast(edges.schema[right].dataType).alias(right), "component"
-    )
-    rights = stored(rights, work + "/rights")
-    least = stored(rights.groupBy("component").agg(F.min(right).alias("component_id")), work + "/least")
-    return rights.join(least, "component").select(right, "component_id")
+    ``right``) links.  Returns one row per ``right`` node with ``component_id``
+    = the smallest ``right`` id of its component.
+
+    Linking the neighbours of each left node to the smallest of them keeps the
+    components, so left nodes need no place in the graph."""
+    links = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(left, right).distinct()
+    links = stored(links, work + "/links")
+    hubs = links.join(links.groupBy(left).agg(F.min(right).alias("hub")), left).select(F.col(right).alias("node"), "hub")
+    found = connected_components(hubs, "node", "hub", work + "/graph")
+    nodes = links.select(F.col(right).alias("node")).distinct().join(found, "node", "left")
+    nodes = stored(nodes.select("node", F.coalesce("component", "node").alias("component")), work + "/nodes")
+    least = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
+    return nodes.join(least, "component").select(F.col("node").alias(right), "component_id")
 
 
 def co_occurring_pairs(links: DataFrame, group: str, item: str, max_items: int, min_common: int) -> DataFrame:
