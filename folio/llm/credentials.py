@@ -2,7 +2,8 @@
 
 Patterns find candidates in every text.  Their hashes are then counted over
 the whole corpus by distinct repositories and owners: a value that many owners
-have is a copied example, one that stays with few looks live.  All of it runs
+have, or very many repositories of one, is a copied example; one that stays with
+few looks live.  All of it runs
 as built-in column expressions and aggregates.
 """
 
@@ -53,60 +54,69 @@ def matches(text: Column, kind: str) -> Column:
 
 def find_secrets(
     df: DataFrame, work: str, text_col: str = "text", keep: list[str] | None = None,
-    repository_col: str = "doc_id", owner_col: str = "source", max_owners: int = 2,
+    repository_col: str = "doc_id", owner_col: str = "source", max_owners: int = 2, max_repositories: int = 50,
 ) -> DataFrame:
     """Columns ``keep`` (all but the text by default) with ``secrets``: structs
-    (start, end, kind, owners, repositories) sorted by start, then kind.
+    (start, end, kind, owners, repositories, live) sorted by start, then kind.
 
-    Kinds in :data:`ALWAYS` are reported in any case; other random-looking
-    strings only if at most ``max_owners`` owners have them.  NULL repositories
+    A value is ``live`` if at most ``max_owners`` owners and ``max_repositories``
+    repositories have it.  Kinds in :data:`ALWAYS` are reported in any case; other
+    random-looking strings only if they are live.  NULL repositories
     or owners count as one each.  NULL and empty texts have no secrets; repeated
     rows are each searched; an empty table gives an empty result.  ``work`` is a
     new folder for the tables between.
     """
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    keep = [c for c in keep if c != "secrets"]
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    by = [F.col(f"`{c}`").cast("string").alias(n) for n, c in (("owner", owner_col), ("repository", repository_col))]
     rows = stored(
         df.select(
-            *[c for c in keep if c != "secrets"],
-            F.struct(F.col(owner_col).cast("string").alias("owner"), F.col(repository_col).cast("string").alias("repository")).alias("_by"),
-            F.concat(*[matches(text, kind) for kind in PATTERNS]).alias("_found"),
-            F.monotonically_increasing_id().alias("_row"),
+            F.struct(F.lit(None).cast("int").alias("_"), *[F.col(f"`{c}`") for c in keep]).alias("kept"),
+            F.struct(*by).alias("by"),
+            F.concat(*[matches(text, kind) for kind in PATTERNS]).alias("found"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         work + "/candidates",
     )
-    uses = rows.select("_row", "_by.*", F.explode("_found").alias("s")).withColumn("value", F.col("s.value"))
+    uses = rows.select("row", "by.*", F.explode("found").alias("s")).withColumn("value", F.col("s.value"))
     by_owner = uses.select("value", "owner", "repository").distinct().groupBy("value", "owner").count()
-    spread = stored(
-        by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories")), work + "/spread"
-    )
+    spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    spread = stored(spread.withColumn("live", live), work + "/spread")
     kinds = F.array(*map(F.lit, PATTERNS))
-    live = (F.col("s.order") < len(ALWAYS)) | (F.col("owners") <= max_owners)
-    reported = uses.join(spread, "value").where(live).groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.struct("s.start", "s.order", "s.end", "owners", "repositories"))).alias("_all")
+    reported = uses.join(spread, "value").where((F.col("s.order") < len(ALWAYS)) | F.col("live")).groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("s.start", "s.order", "s.end", "owners", "repositories", "live"))).alias("all")
     )
     secrets = F.transform(
-        F.coalesce("_all", F.array()),
-        lambda s: F.struct(s["start"], s["end"], kinds[s["order"]].alias("kind"), s["owners"], s["repositories"]),
+        F.coalesce("all", F.array()),
+        lambda s: F.struct(s["start"], s["end"], kinds[s["order"]].alias("kind"), s["owners"], s["repositories"], s["live"]),
     )
-    return rows.join(reported, "_row", "left").withColumn("secrets", secrets).drop("_row", "_by", "_found", "_all")
+    return rows.join(reported, "row", "left").select(*[F.col("kept")[c].alias(c) for c in keep], secrets.alias("secrets"))
 
 
 def masked(df: DataFrame, work: str, text_col: str = "text", mask: str = "[secret]", **options) -> DataFrame:
     """``df`` with every reported secret in its texts replaced by ``mask``;
     all rows, columns and other texts stay as they are."""
-    found = find_secrets(df.withColumn("_text", F.col(text_col)), work, "_text", df.columns, **options)
+    # the row travels as one column, so that none of its names can clash with those of the search
+    repository, owner = options.pop("repository_col", "doc_id"), options.pop("owner_col", "source")
+    rows = df.select(
+        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("whole"),
+        *[F.col(f"`{c}`").alias(n) for n, c in (("text", text_col), ("doc_id", repository), ("source", owner))],
+    )
+    found = find_secrets(rows, work, "text", ["whole"], **options).withColumn("text", F.col("whole")[text_col])
 
     def step(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col(text_col), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        gap = F.substring("text", done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
         new = F.when(s["start"] >= done["at"], F.concat(done["text"], gap, F.lit(mask))).otherwise(done["text"])
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), new.alias("text"))
 
     rest = F.aggregate(
         "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-        lambda done: F.concat(done["text"], F.substring(F.col(text_col), done["at"] + 1, F.length(text_col))),
+        lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))),
     )
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, rest).otherwise(F.col(text_col))).select(*df.columns)
+    text = F.when(F.size("secrets") > 0, rest).otherwise(F.col("text")).alias(text_col)
+    return found.select(*[text if c == text_col else F.col("whole")[c].alias(c) for c in df.columns])
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -241,7 +241,7 @@ def benchmark_hits(
 
     work = run_dir(spark, "benchmark_hits")
     needed = [F.col(f"`{c}`") for c in dict.fromkeys([*keep, text_col])]
-    docs = stored(df.select(*needed, F.monotonically_increasing_id().alias("_row")), work + "/texts")
+    docs = stored(df.select(*needed, F.monotonically_increasing_id().alias("_number")), work + "/texts")
 
     def searched(n: int) -> DataFrame:
         shared = part(n)
@@ -253,12 +253,12 @@ def benchmark_hits(
 
             return search
 
-        found = map_texts(docs, text_col, ["_row"], f"_spans {_SPANS}, _items array<string>", start)
+        found = map_texts(docs, text_col, ["_number"], f"_spans {_SPANS}, _items array<string>", start)
         found = stored(found.where(F.size("_spans") > 0), f"{work}/part_{n}")
         shared.unpersist()
         return found
 
-    found = reduce(DataFrame.unionByName, map(searched, range(parts))).groupBy("_row").agg(
+    found = reduce(DataFrame.unionByName, map(searched, range(parts))).groupBy("_number").agg(
         F.array_join(F.flatten(F.collect_list(F.transform("_spans", lambda s: F.concat_ws(" ", s["start"], s["end"])))), " ").alias("_spans"),
         F.flatten(F.collect_list("_items")).alias("_items"),
     )
@@ -275,7 +275,7 @@ def benchmark_hits(
         return measure
 
     spans_first = F.concat(F.coalesce("_spans", F.lit("")), F.lit("\n"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
-    both = docs.join(found, "_row", "left").withColumn("_both", spans_first)
+    both = docs.join(found, "_number", "left").withColumn("_both", spans_first)
     names = F.array_sort(F.array_distinct(F.coalesce("_items", F.array().cast("array<string>"))))
     return map_texts(both, "_both", [*keep, "_items"], _MEASURES, together).withColumn("items", names).select(columns)
 
@@ -286,9 +286,12 @@ def decontaminated(
     """``df`` without its benchmark passages: they are cut from the texts, and
     rows with more than ``max_coverage`` of their words in such passages go
     altogether.  Columns and all other rows, NULL texts included, stay."""
-    found = benchmark_hits(df, items, text_col, keep=df.columns, **options)
+    # the row travels as one column, so that none of its names can clash with those of the search
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(f"`{text_col}`").alias("text"))
+    found = benchmark_hits(rows, items, "text", keep=["row"], **options)
     kept = found.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    return kept.withColumn(text_col, F.coalesce("cut_text", text_col)).select(*df.columns)
+    text = F.coalesce("cut_text", F.col("row")[text_col]).alias(text_col)
+    return kept.select(*[text if c == text_col else F.col("row")[c].alias(c) for c in df.columns])
 
 
 def document_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,9 +78,9 @@ class QualityModel:
         return np.interp(self.features(x) @ self.weights[:, -1], self.raw, self.score)
 
 
-def isotonic(x: np.ndarray, total: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-decreasing shares of ``good`` in ``total`` along ``x``, by pooling
-    neighbours that violate the order; returns the pools' mean x and share."""
+def pooled(x: np.ndarray, total: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Lines (mean ``x``, ``total``, ``good``) of pools along ``x`` whose share of
+    good never falls, made by joining neighbours that violate the order."""
     pools: list[list[float]] = []
     for xi, n, k in zip(x, total, good):
         pools.append([xi * n, n, k])
@@ -88,7 +88,16 @@ def isotonic(x: np.ndarray, total: np.ndarray, good: np.ndarray) -> tuple[np.nda
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
     xs, n, k = np.array(pools).T
-    return xs / n, (k + 0.5 * k.sum() / n.sum()) / (n + 0.5)
+    return np.array([xs / n, n, k])
+
+
+def isotonic(x: np.ndarray, total: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-decreasing shares of ``good`` in ``total`` along ``x``: the pools' mean
+    x and share.  Each pool is drawn a little towards the overall share, small
+    ones most, which can break the order, so they are pooled once more."""
+    xs, n, k = pooled(x, total, good)
+    xs, n, k = pooled(xs, n + 0.5, k + 0.5 * k.sum() / n.sum())
+    return xs, k / n
 
 
 def fit_quality(
@@ -187,12 +196,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(documents: DataFrame, labels: DataFrame, work: str, least: float = 0.3) -> DataFrame:
     """The rows of ``documents``, unchanged, whose text scores at least
-    ``least``."""
-    model, _ = learn_quality(documents, labels, work)
+    ``least``, by a model learned from the labelled ones among them.  NULL and
+    empty texts are scored as texts of no characters; repeated rows share one
+    fate; without labelled documents every row scores 0.5 and so stays."""
+    labelled = documents.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    model, _ = learn_quality(labelled, labels, work)
 
     def start():
         return lambda texts: [model.scores(np.stack([statistics(t) for t in texts]))]
 
-    whole = documents.withColumn("_whole", F.col("text"))
-    scored = map_texts(whole, "text", [c for c in whole.columns if c != "text"], "_score double", start)
-    return scored.where(F.col("_score") >= least).withColumnRenamed("_whole", "text").select(*documents.columns)
+    # the row travels as one column, so that none of its names can clash with the score
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), "text")
+    kept = map_texts(rows, "text", ["row"], "score double", start).where(F.col("score") >= least)
+    return kept.select(*[F.col("row")[c].alias(c) for c in documents.columns])

@@ -60,9 +60,12 @@ def _vocabulary(path: str) -> tuple[PartMemo, list[str]]:
     split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
 
     @functools.lru_cache(500_000)  # parts of a text differ more in punctuation than in words
-    def count(piece: str) -> int:
+    def remembered(piece: str) -> int:
         return count_after_merges(piece, ranks)
 
+    def count(piece: str) -> int:  # long pieces would fill the memory, and hardly occur twice
+        return remembered(piece) if len(piece) <= 100 else count_after_merges(piece, ranks)
+
     memo = PartMemo(lambda part: sum(count(piece) for piece, _ in split(part)))
     return memo, [t["content"] for t in stored["added_tokens"]]
 

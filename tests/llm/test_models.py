@@ -50,3 +50,9 @@ def test_gradients_equal_differences():
             losses.append(tagger.gradients(x, y)[0])
         tagger.weights[name][at] += 1e-3
         assert abs((losses[0] - losses[1]) / 2e-3 - gradients[name][at]) < 1e-4
+
+
+def test_calibration_never_falls():
+    for sizes, good in (([1000, 1000, 1], [0, 900, 1]), ([3, 1, 500, 1, 1], [0, 1, 499, 1, 0])):
+        _, share = isotonic(np.arange(len(sizes)), np.array(sizes, float), np.array(good, float))
+        assert (np.diff(share) > 0).all() and 0 < share[0] and share[-1] < 1

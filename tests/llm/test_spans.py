@@ -70,6 +70,31 @@ def test_widely_copied_strings_are_not_live(spark):
     assert after == {**{i: t for i, t, _ in rows}, 9: "use [secret] now"}
 
 
+def test_strings_copied_throughout_one_source_are_not_live(spark):
+    copied = "qL7vX2mN9bT4cR8kZ1wY6pHd"
+    df = spark.createDataFrame([(i, f"see {copied} password = {copied}", "s") for i in range(4)], "doc_id long, text string, source string")
+    for most, kinds in ((4, ["assign", "random", "random"]), (3, ["assign"])):
+        for r in find_secrets(df, run_dir(spark, "copied"), max_repositories=most).collect():
+            assert sorted(s.kind for s in r.secrets) == kinds
+            assert {(s.owners, s.repositories, s.live) for s in r.secrets} == {(1, 4, most == 4)}
+
+
+def test_stages_leave_columns_of_any_name_alone(spark):
+    names = ["_row", "_by", "_found", "_text", "secrets", "n_words", "n_hit", "spans", "items", "cut_text", "row", "whole", "a.b"]
+    item = " ".join(f"i{n}" for n in range(10))
+    texts = [f"password = hunter2hunter2 {item} " + "and so on " * 9, None, ""]
+    df = spark.createDataFrame([(n, t, "s", *names) for n, t in enumerate(texts)], ["doc_id", "text", "source", *names])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    want = [f"[secret] {item} " + "and so on " * 9, None, ""]
+    after = masked(df, run_dir(spark, "names"))
+    assert after.columns == df.columns
+    assert sorted(map(tuple, after.collect())) == [(n, t, "s", *names) for n, t in enumerate(want)]
+    for size in (1000, 10):
+        after = decontaminated(df, items, part_bytes=size)
+        assert after.columns == df.columns
+        assert sorted((r.doc_id, *r[2:]) for r in after.collect()) == [(n, "s", *names) for n in range(3)]
+
+
 def test_benchmark_windows_equal_brute_force():
     rng = random.Random(5)
 
