@@ -27,7 +27,7 @@ from folio.sources.tables import read_table
 from folio.sources.workdir import run_dir, stored
 
 #: Bytes of text that are worked on at once, and binary digits of a place in the bit set.
-CHUNK, PLACES = 1 << 22, 27
+CHUNK, PLACES = 1 << 20, 27
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c for c in range(256))
 _BASE = 0x9E3779B97F4A7C15
@@ -58,7 +58,8 @@ class Chunk:
         edges = np.flatnonzero(np.diff((raw != 10) & (raw != 32), prepend=False))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.piece = np.cumsum(raw == 10, dtype=np.int32)[self.starts]
-        sums = np.r_[np.uint64(0), np.cumsum(_BYTES[raw] * powers(_BASE, len(raw)), dtype=np.uint64)]
+        sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(_BYTES[raw] * powers(_BASE, len(raw)), out=sums[1:])
         self.words = mixed((sums[self.ends] - sums[self.starts]) * powers(pow(_BASE, -1, 1 << 64), len(raw))[self.starts])
         self.group = np.uint64(group)
 
