@@ -199,8 +199,8 @@ def good_documents(documents: DataFrame, labels: DataFrame, work: str, least: fl
     ``least``, by a model learned from the labelled ones among them.  NULL and
     empty texts are scored as texts of no characters; repeated rows share one
     fate; without labelled documents every row scores 0.5 and so stays."""
-    labelled = documents.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
-    model, _ = learn_quality(labelled, labels, work)
+    # joining statistics with the labels moves far less than joining texts with them
+    model, _ = learn_quality(documents, labels, work)
 
     def start():
         return lambda texts: [model.scores(np.stack([statistics(t) for t in texts]))]
