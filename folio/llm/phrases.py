@@ -26,8 +26,8 @@ from pyspark.sql.types import StructType
 from folio.sources.tables import read_table
 from folio.sources.workdir import run_dir, stored
 
-#: Bytes of text that are worked on at once, and binary digits of a place in the bit set.
-CHUNK, PLACES = 1 << 20, 27
+#: Texts that are unpacked and bytes that are worked on at once, and binary digits of a place in the bit set.
+ROWS, CHUNK, PLACES = 1024, 1 << 20, 27
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c for c in range(256))
 _BASE = 0x9E3779B97F4A7C15
@@ -120,8 +120,9 @@ def each_chunk(rows: DataFrame, schema: str, count: Callable[[str, Chunk], Itera
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, text in chunks(batch):
+        slices = (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+        for part in slices:
+            for group, text in chunks(part):
                 for columns in count(group, Chunk(xxhash.xxh64_intdigest(group), text)):
                     yield pa.RecordBatch.from_pydict(columns, types)
 
