@@ -14,7 +14,7 @@ from folio.operators.quality import union_all
 from folio.operators.upsert import upsert
 from folio.plans import sqltext as _sql
 from folio.plans.clean import clean_feed, latest_feed_rows
-from folio.schemas import ENTITIES, REVIEWS, VERSION_COL, Entity
+from folio.schemas import ENTITIES, LANDING_COL, REVIEWS, VERSION_COL, Entity
 from folio.sources.tables import allowed, drop_name, file_name, read_feed, read_store, read_table
 from folio.sources.workdir import run_dir
 
@@ -43,6 +43,31 @@ def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def content_digest(feed: DataFrame) -> DataFrame:
+    """``row_count`` of every landing file and the ``digest`` of its rows, which
+    depends on their values and repeats but neither on their order nor on the
+    file.  Rows are hashed twice to 64 bits, and the halves of both hashes summed,
+    so files of any size are told apart without gathering their rows."""
+    columns = [x for c in feed.columns if c != LANDING_COL for x in (F.col(c), F.col(c).isNull())]
+    halves = []
+    for seed in range(2):
+        h = F.xxhash64(F.lit(seed), *columns)
+        halves += [F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(h, 32))]
+    return feed.groupBy(LANDING_COL).agg(F.count("*").alias("row_count"), F.array(*halves).alias("digest"))
+
+
+def resent_files(feed: DataFrame, table: str) -> DataFrame:
+    """Landing files of ``feed`` that hold the same rows as an earlier one, with
+    the earliest such file.  Drops come before one another by name, and files of
+    a drop by theirs."""
+    arrival = F.struct(drop_name().alias("drop"), file_name().alias("file"), LANDING_COL)
+    same = Window.partitionBy("row_count", "digest")  # a row per file
+    files = content_digest(feed).withColumn("same_as", F.min(arrival).over(same)[LANDING_COL])
+    return files.where(F.col("same_as") != F.col(LANDING_COL)).select(
+        F.lit(table).alias("table_name"), LANDING_COL, "same_as", "row_count"
+    )
+
+
 def reject_reasons(feed: DataFrame, entity: Entity) -> DataFrame:
     """Every feed row with the first reason cleaning leaves it out
     (``reason`` is NULL for kept rows): file_not_allowed, null_key,

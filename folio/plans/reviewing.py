@@ -1,5 +1,6 @@
 """How reviewing develops: trends per author, returning readers, edited
-reviews, and the words that set a book's reviews apart."""
+reviews, the words that set a book's reviews apart, and ratings that allow for
+strict and generous readers."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions.text import words
+from folio.operators.offsets import fitted_offsets
 from folio.plans import sqltext as _sql
 from folio.plans.analytics import trend_7d
 from folio.plans.warehouse import upserted
@@ -122,6 +124,16 @@ def book_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords(upserted(spark, tables_dir, REVIEWS), run_dir(spark, "book_keywords"))
 
 
+def adjusted_book_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rated book with its plain mean rating and the one it would have if
+    all its readers were equally generous."""
+    ratings = upserted(spark, tables_dir, REVIEWS).where("user_id IS NOT NULL AND book_id IS NOT NULL AND review_rating BETWEEN 0 AND 5")
+    found = fitted_offsets(ratings, "user_id", "book_id", "review_rating", run_dir(spark, "adjusted_book_ratings"))
+    return found.select(
+        "book_id", F.col("n").alias("rated_count"), F.col("mean").alias("average_review_rating"), F.col("level").alias("adjusted_rating")
+    )
+
+
 # -- reference SQL (DuckDB) stating what each query returns --------------------
 
 _R = f"({_sql.upsert(REVIEWS)})"

@@ -1,5 +1,5 @@
-"""Layout jobs over the reviews warehouse: the CSV hand-off export and
-month partitioning."""
+"""Layout jobs over the reviews warehouse: the CSV hand-off export, month
+partitioning, and files that one book or day skips."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from folio.plans.clean import clean_reviews
 from folio.plans.warehouse import upserted
-from folio.schemas import REVIEWS, REVIEWS_SCHEMA
+from folio.schemas import REVIEWS, REVIEWS_SCHEMA, VERSION_COL
+from folio.sources.clustered import file_ranges, write_clustered
 from folio.sources.csv import export_csv, read_processed
 from folio.sources.storage import read_by_month, write_by_month
 from folio.sources.workdir import run_dir
@@ -35,6 +36,16 @@ def partition_reviews_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def cluster_reviews(spark: SparkSession, tables_dir: str, files: int = 64) -> DataFrame:
+    """Reviews warehouse written in files that each cover few books and days,
+    with the range of both in every file."""
+    run = run_dir(spark, "cluster_reviews")
+    reviews = upserted(spark, tables_dir, REVIEWS)
+    write_clustered(reviews, f"{run}/reviews", "book_id", VERSION_COL, f"{run}/work", files)
+    ranges = {"book_id": ("min_book_id", "max_book_id"), VERSION_COL: ("first_time", "last_time")}
+    return file_ranges(spark, f"{run}/reviews", ranges)
+
+
 # -- reference SQL (DuckDB) stating what each layout job returns ---------------
 
 
