@@ -4,7 +4,9 @@ import hashlib
 import random
 from collections import defaultdict
 
-from folio.llm.fingerprint import differences, document_fingerprints
+from pyspark.sql import functions as F
+
+from folio.llm.fingerprint import differences, document_fingerprints, fingerprint, from_fingerprint, peeled
 from folio.llm.repeated_passages import repeated_passages
 from folio.llm.simhash import near_duplicates, near_links, simhash
 from folio.sources.workdir import run_dir
@@ -90,13 +92,37 @@ def test_passages_whose_opening_stands_earlier_too(spark):
     assert sorted(map(tuple, repeated_passages(df, run_dir(spark, "passages")).collect())) == want
 
 
-def test_peeling_finds_all_differences(spark):
+def test_peeling_gives_all_differences_back(spark):
     rng = random.Random(1)
-    rows = [(i, rng.sample(range(90), rng.randint(0, 60)), rng.sample(range(90), rng.randint(0, 60))) for i in range(100)]
+    words = [rng.getrandbits(64) - (1 << 63) for _ in range(3000)] + [0, -1]
+    rows = []
+    for i in range(150):
+        a = set(rng.sample(words[:90], rng.randint(0, 60)))
+        b = set(rng.sample(words[:90], rng.randint(0, 60))) if i % 2 else a ^ set(rng.sample(words, rng.randint(0, 5)))
+        rows.append((i, sorted(a), sorted(b)))
+    rows += [(900, words, words[:1500]), (901, [], []), (902, [], words[:1])]
+    want = {(i, k, k in a) for i, a, b in rows for k in set(a) ^ set(b)}
     df = spark.createDataFrame(rows, "id long, a array<long>, b array<long>")
-    for cells in (64, 1):  # one cell a digest needs retries
-        got = dict(differences(df, ["id"], run_dir(spark, "peel"), cells).collect())
-        assert got == {i: len(set(a) ^ set(b)) for i, a, b in rows}
+    for per_sketch in (6, 100):  # parts of 100 need larger sketches
+        got = [tuple(r) for r in differences(df, ["id"], per_sketch).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_stored_fingerprints_of_versions_give_their_changes(spark):
+    rng = random.Random(2)
+    rows = []
+    for i in range(200):
+        old = {rng.getrandbits(64) - (1 << 63) for _ in range(rng.choice([0, 3, 40, 700]))}
+        new = set(list(old)[rng.randint(0, 2) :]) | {rng.getrandbits(63) for _ in range(rng.randint(0, 2))}
+        rows.append((list(old), list(new)))
+    df = spark.createDataFrame(rows, "old array<long>, new array<long>")
+    prints = df.select("*", fingerprint(F.col("old")).alias("was"), fingerprint(F.col("new")).alias("is"))
+    found = prints.select("*", peeled(from_fingerprint(F.col("was")), from_fingerprint(F.col("is"))).alias("found")).collect()
+    assert {len(r.was) for r in found} == {264}
+    known = [r for r in found if r.found]
+    assert len(known) >= 0.9 * len(found)
+    for r in known:
+        assert set(r.found.only_a) == set(r.old) - set(r.new) and set(r.found.only_b) == set(r.new) - set(r.old)
 
 
 def test_fingerprints_of_edited_texts(spark, tmp_path):
