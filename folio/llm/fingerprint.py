@@ -26,7 +26,7 @@ RANGES = 3
 #: They share no divisor, so digests that have all cells of one sketch in common are parted by the next.
 SIZES = (6, 25, 97, 389)
 #: Rounds of peeling before a sketch counts as too small.
-ROUNDS = 10
+ROUNDS = 6
 
 
 def digests(text: Column) -> Column:
@@ -117,7 +117,9 @@ def peeled(a: Column, b: Column, size: int = SIZES[0]) -> Column:
     def result(state: Column) -> Column:
         over = F.exists(F.flatten(state["cells"]), lambda c: (c["n"] != 0) | (c["digest"] != 0) | (c["check"] != 0))
         sides = [F.transform(F.filter(state["found"], lambda d: d["n"] == n), lambda d: d["digest"]) for n in (1, -1)]
-        return F.when(~over, F.struct(sides[0].alias("only_a"), sides[1].alias("only_b")))
+        # a cell that only seemed to hold one digest is mended by finding the same digest again
+        twice = F.size(F.array_distinct(F.transform(state["found"], lambda d: d["digest"]))) < F.size(state["found"])
+        return F.when(~over & ~twice, F.struct(sides[0].alias("only_a"), sides[1].alias("only_b")))
 
     start = F.struct(ranges.alias("cells"), none.alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, result)

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from folio.llm.fingerprint import differences, document_fingerprints, fingerprint, from_fingerprint, peeled
+from folio.llm.fingerprint import differences, document_fingerprints, fingerprint, from_fingerprint, peeled, sketch
 from folio.llm.repeated_passages import repeated_passages
 from folio.llm.simhash import near_duplicates, near_links, simhash
 from folio.sources.workdir import run_dir
@@ -108,6 +108,15 @@ def test_peeling_gives_all_differences_back(spark):
         assert len(got) == len(want) and set(got) == want
 
 
+def test_cells_that_only_seem_to_hold_one_digest(spark):
+    # among this many pairs some cells of several digests have a fitting check value by chance
+    keys = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: F.xxhash64("id", i))
+    pairs = spark.range(60_000, numPartitions=8).select("id", F.slice(keys, 1, 6).alias("a"), F.slice(keys, 7, 6).alias("b"))
+    found = pairs.select("*", peeled(sketch(F.col("a")), sketch(F.col("b"))).alias("found")).where("found IS NOT NULL")
+    wrong = found.where("array_sort(found.only_a) != array_sort(a) OR array_sort(found.only_b) != array_sort(b)")
+    assert wrong.count() == 0
+
+
 def test_stored_fingerprints_of_versions_give_their_changes(spark):
     rng = random.Random(2)
     rows = []
