@@ -18,7 +18,7 @@ from folio.plans.clean import clean_columns
 from folio.schemas import VERSION_COL, Entity
 from folio.sources.tables import allowed, drop_name
 from folio.streaming.drops import drop_stream
-from folio.streaming.state import EpochTable, MergedTable
+from folio.streaming.state import EpochTable, EpochView, MergedTable
 
 ORDER = "_order"
 
@@ -92,13 +92,9 @@ def key_counts(latest: MergedTable, group: str) -> DataFrame:
 DAILY_SCHEMA = T.StructType(
     [T.StructField("day", T.DateType(), True), T.StructField("review_rows", T.LongType(), True)]
 )
-CLOCK_SCHEMA = T.StructType(
-    [
-        T.StructField("max_event_time", T.TimestampNTZType(), True),
-        T.StructField("late_rows", T.LongType(), True),
-        T.StructField("last_drop", T.StringType(), True),
-    ]
-)
+#: What is kept per day of event time; the event-time clock is read from the same rows.
+_DAY_STATE = "day date, review_rows bigint, late_rows bigint, max_event_time timestamp_ntz, last_drop string"
+_CLOCK = "max(max_event_time) AS max_event_time", "coalesce(sum(late_rows), 0) AS late_rows", "max(last_drop) AS last_drop"
 
 
 def stream_daily_counts(
@@ -109,7 +105,7 @@ def stream_daily_counts(
     checkpoint: str,
     delay: dt.timedelta = dt.timedelta(days=3),
     interval: str | None = None,
-) -> tuple[EpochTable, EpochTable]:
+) -> tuple[EpochView, EpochView]:
     """Rows per calendar day of event time (``record_create_timestamp``),
     dropping rows that arrive past the watermark.
 
@@ -123,43 +119,26 @@ def stream_daily_counts(
     sorts before one already counted stops the stream with an error; it has to
     be sent again under a later name.
     """
-    counts = EpochTable(spark, state_root + "/daily", spark.createDataFrame([], DAILY_SCHEMA))
-    clock = EpochTable(spark, state_root + "/clock", spark.createDataFrame([(None, 0, None)], CLOCK_SCHEMA))
+    days = EpochTable(spark, state_root + "/daily", spark.createDataFrame([], _DAY_STATE))
     ts = F.col(VERSION_COL)
+    rows = drop_stream(spark, landing_root, entity).where(allowed(entity) & ts.isNotNull())
+    timed = rows.select(F.to_date(ts).alias("day"), ts.alias("max_event_time"), drop_name().alias("last_drop"))
+    early = "raise_error('drop ' || last_drop || ' came after ' || clock.last_drop)"
+    in_order = F.expr(f"coalesce(last_drop > clock.last_drop, true) OR cast({early} AS boolean)")
+    late = F.expr("coalesce(max_event_time <= clock.watermark, false)").cast("bigint").alias("late_rows")
+    step = ["day", (1 - late).alias("review_rows"), late, "max_event_time", "last_drop"]
+    totals = [F.expr(f"{f}({c}) AS {c}") for c, f in (("review_rows", "sum"), ("late_rows", "sum"), ("max_event_time", "max"), ("last_drop", "max"))]
+    clock = F.struct(F.max("last_drop").alias("last_drop"), (F.max("max_event_time") - F.lit(delay)).alias("watermark"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        prev_clock = clock.before(epoch)
-        last = prev_clock.select("last_drop").scalar()
-        early = F.raise_error(F.concat(F.lit("drop "), drop_name(), F.lit(" came after "), last)).cast("boolean")
-        in_order = F.coalesce(drop_name() > last, F.lit(True)) | early
-        timed = batch.where(allowed(entity) & ts.isNotNull() & in_order)
-        timed = timed.select(ts.alias("_t"), drop_name().alias("_drop")).persist()
+        before = days.before(epoch)
         # the clock is one row, compared with every row as a scalar subquery;
         # with no earlier event time the comparison is NULL and nothing is late
-        watermark = prev_clock.select(F.col("max_event_time") - F.lit(delay)).scalar()
-        tagged = timed.withColumn("_late", F.coalesce(F.col("_t") <= watermark, F.lit(False)))
-        day_rows = (
-            tagged.where(~F.col("_late"))
-            .groupBy(F.to_date("_t").alias("day"))
-            .agg(F.count(F.lit(1)).alias("review_rows"))
-        )
-        merged = (
-            counts.before(epoch)
-            .unionByName(day_rows)
-            .groupBy("day")
-            .agg(F.sum("review_rows").cast("bigint").alias("review_rows"))
-        )
-        counts.write(epoch, merged)
-        step = tagged.agg(
-            F.max("_t").alias("max_event_time"), F.count_if("_late").alias("late_rows"), F.max("_drop").alias("last_drop")
-        )
-        new_clock = prev_clock.unionByName(step).agg(
-            F.max("max_event_time").alias("max_event_time"),
-            F.sum("late_rows").cast("bigint").alias("late_rows"),
-            F.max("last_drop").alias("last_drop"),
-        )
-        clock.write(epoch, new_clock)
-        timed.unpersist()
-
-    run(drop_stream(spark, landing_root, entity), handle, checkpoint, interval)
-    return counts, clock
+        tagged = batch.withColumn("clock", before.coalesce(1).select(clock).scalar()).where(in_order).select(*step)
+        # a drop is one file, which one task reads, and there is one earlier row per
+        # day: a shuffle would only add tasks and files without rows
+        days.write(epoch, before.unionByName(tagged).coalesce(1).groupBy("day").agg(*totals))
+
+    run(timed, handle, checkpoint, interval)
+    counts = EpochView(days, lambda state: state.where("review_rows > 0").select(*DAILY_SCHEMA.names))
+    return counts, EpochView(days, lambda state: state.selectExpr(*_CLOCK))

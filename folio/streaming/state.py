@@ -10,6 +10,7 @@ exactly once.  Readers take the greatest complete version.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,19 @@ class EpochTable:
         return self.spark.read.schema(self.initial.schema).parquet(self.path(done[-1]))
 
 
+class EpochView:
+    """What ``view`` reads from the versions of an :class:`EpochTable`."""
+
+    def __init__(self, table: EpochTable, view: Callable[[DataFrame], DataFrame]):
+        self.table, self.view = table, view
+
+    def complete(self) -> list[int]:
+        return self.table.complete()
+
+    def current(self) -> DataFrame:
+        return self.view(self.table.current())
+
+
 class MergedTable:
     """A current-state table kept as a log of drops.
 

@@ -109,3 +109,14 @@ def test_merged_table_gives_the_same_rows_however_often_it_merges(spark):
             table.write(n, spark.createDataFrame(rows, none.schema))
             table.write(n, spark.createDataFrame(rows, none.schema))  # a replay
         assert sorted(map(tuple, table.current().collect())) == [(1, 11), (1, 12), (2, 20)]
+
+
+def test_a_drop_adds_one_file_of_daily_counts(spark):
+    run = tempfile.mkdtemp(prefix="folio-stream-")
+    land = os.path.join(run, "landing")
+    write_drop(land, "2020-01-20", 0, [review(n, f"2020-01-{n:02} 12:00:00.0") for n in range(10, 20)])
+    write_drop(land, "2020-01-21", 1, [review(n, f"2020-01-{n:02} 12:00:00.0") for n in range(10, 21)])
+    counts, _ = stream_daily_counts(spark, land, REVIEWS, os.path.join(run, "state"), os.path.join(run, "ck"))
+    assert {r.day.day: r.review_rows for r in counts.current().collect()} == dict.fromkeys(range(10, 17), 1) | {17: 2, 18: 2, 19: 2, 20: 1}
+    folder = os.path.join(run, "state", "daily", "e000000001")
+    assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
