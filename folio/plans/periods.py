@@ -64,6 +64,9 @@ def trailing_top(daily: DataFrame, lengths: tuple[int, ...] = LENGTHS, k: int =
     steps = [F.struct(F.lit(n).alias("days"), (day + after).alias("start"), (F.col("reviews") * sign).alias("step"))
              for n in lengths for after, sign in ((0, 1), (n, -1))]
     changes = daily.where("entity != 'all'").select("entity", "id", F.explode(F.array(*steps)).alias("s")).select("entity", "id", "s.*")
+    # these rows are many but pack well, so partitions merged by their packed size would be too large to sort
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = changes.repartition(tasks, "entity", "id", "days")
     changes = changes.groupBy("entity", "id", "days", "start").agg(F.sum("step").alias("step"))
     line = Window.partitionBy("entity", "id", "days").orderBy("start")
     flat = changes.withColumns({"count": F.sum("step").over(line), "stop": F.lead("start").over(line)}).where("count > 0")

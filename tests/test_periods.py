@@ -65,3 +65,9 @@ def test_similar_sets_miss_no_pair(spark, tmp_path):
         want = {(a, b) for a in sets for b in sets if a < b and sets[a] | sets[b] and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])}
         found = similar_sets(df, "id", "items", least, str(tmp_path / str(least)))
         assert want and {(r.a, r.b) for r in found.collect()} == want
+
+
+def test_trailing_counts_are_sorted_in_parts_that_stay_apart(spark, capsys):
+    daily = spark.createDataFrame([], "entity string, id bigint, day date, reviews bigint")
+    periods.trailing_top(daily).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
