@@ -9,9 +9,10 @@ day, year and the three time fields are ASCII digits.  The result is a
 ``timestamp_ntz``; NULL, or text giving no valid calendar date and time
 (February 30, hour 24, a missing field...), yields NULL.
 
-Tokens are split once per value: :func:`parse_feed_dates` first projects
-the token arrays, then builds the timestamps from them, so the white-space
-regular expression runs once per text.
+Nearly all dates have each field at the same place and are read from there.
+Only the others are split: :func:`parse_feed_dates` first projects their token
+arrays, then builds the timestamps from them, so the white-space regular
+expression runs once per such text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 
 _DIGITS = r"^[0-9]{1,9}$"
 
+_NAMES = [m.capitalize() for m in MONTHS]
+# The form in which nearly all feed dates come: every field at a fixed place.
+_USUAL = rf"^[A-Z][a-z][a-z] (?:{'|'.join(_NAMES)}) [0-9][0-9] [0-9][0-9]:[0-9][0-9]:[0-5][0-9] [+-][0-9]{{4}} [0-9]{{4}}$"
+
 
 def _number(tok: Column) -> Column:
     return F.when(tok.rlike(_DIGITS), tok.cast("int"))
@@ -47,10 +52,31 @@ def feed_date_from_tokens(toks: Column) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), made)
 
 
+def _usual(c: Column) -> Column:
+    return F.coalesce(c.rlike(_USUAL), F.lit(False))
+
+
+def _from_places(c: Column) -> Column:
+    """Timestamp of a feed date in the usual form."""
+    month = (F.instr(F.lit("".join(_NAMES)), F.substring(c, 5, 3)) + 2) / 3
+    day, hour, minute, second, year = (F.substring(c, at, n).cast("int") for at, n in ((9, 2), (12, 2), (15, 2), (18, 2), (27, 4)))
+    made = F.try_make_timestamp_ntz(year, month.cast("int"), day, hour, minute, second.cast("decimal(16,6)"))
+    return F.when(year > 0, made)
+
+
+def _tokens(c: Column) -> Column:
+    """Tokens of a feed date that isn't in the usual form."""
+    return F.when(~_usual(c), split_on_spaces(c))
+
+
+def _parsed(c: Column, tokens: Column) -> Column:
+    return F.when(tokens.isNull(), _from_places(c)).otherwise(feed_date_from_tokens(tokens))
+
+
 def parse_feed_date(c: Column | str) -> Column:
     """Parse one feed-date column into a ``timestamp_ntz`` (NULL when invalid)."""
     c = F.col(c) if isinstance(c, str) else c
-    return feed_date_from_tokens(split_on_spaces(c))
+    return _parsed(c, _tokens(c))
 
 
 def parse_feed_dates(df: DataFrame, columns: list[str] | tuple[str, ...], suffix: str = "") -> DataFrame:
@@ -60,7 +86,7 @@ def parse_feed_dates(df: DataFrame, columns: list[str] | tuple[str, ...], suffix
     if not columns:
         return df
     tok = {c: f"_tok_{c}" for c in columns}
-    staged = df.select("*", *[split_on_spaces(c).alias(tok[c]) for c in columns])
-    parsed = {c + suffix: feed_date_from_tokens(F.col(tok[c])) for c in columns}
+    staged = df.select("*", *[_tokens(F.col(c)).alias(tok[c]) for c in columns])
+    parsed = {c + suffix: _parsed(F.col(c), F.col(tok[c])) for c in columns}
     out = staged.withColumns(parsed)
     return out.drop(*tok.values())
