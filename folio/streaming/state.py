@@ -85,8 +85,10 @@ class MergedTable:
 
     Each micro-batch only writes its own rows.  Reading keeps, for every
     ``key``, the rows with the greatest ``order``, so the result doesn't depend
-    on the sequence in which drops were processed.  Every ``merge_every``
-    batches the state is written out, and later reads start from there.
+    on the sequence in which drops were processed.  After ``merge_every`` batches,
+    and whenever their number has doubled since, the state is written out, and
+    later reads start from there; all these writes together take no longer than
+    the last one a few times over.
     """
 
     def __init__(
@@ -98,7 +100,8 @@ class MergedTable:
 
     def write(self, epoch: int, rows: DataFrame) -> None:
         self.log.write(epoch, rows)
-        if (epoch + 1) % self.merge_every == 0:
+        times, rest = divmod(epoch + 1, self.merge_every)
+        if rest == 0 and times.bit_count() == 1:
             self.merged.write(epoch, self._state([e for e in self.merged.complete() if e < epoch]))
 
     def _state(self, merged: list[int]) -> DataFrame:

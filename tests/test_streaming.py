@@ -120,3 +120,12 @@ def test_a_drop_adds_one_file_of_daily_counts(spark):
     assert {r.day.day: r.review_rows for r in counts.current().collect()} == dict.fromkeys(range(10, 17), 1) | {17: 2, 18: 2, 19: 2, 20: 1}
     folder = os.path.join(run, "state", "daily", "e000000001")
     assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
+
+
+def test_merges_follow_the_doubling_of_the_log(spark):
+    none = spark.createDataFrame([], "id bigint, o bigint")
+    table = MergedTable(spark, tempfile.mkdtemp(prefix="folio-merged-"), "id", "o", none, 1)
+    for n in range(6):
+        table.write(n, spark.createDataFrame([(n % 4, n)], none.schema))
+    assert table.merged.complete() == [0, 1, 3]
+    assert sorted(r.id for r in table.current().collect()) == [0, 1, 2, 3]
