@@ -14,6 +14,8 @@ import math
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -128,28 +130,67 @@ def _short_ids(history: DataFrame, column: str, name: str) -> DataFrame:
     return rows.select(column, F.col(name).cast("int"))
 
 
-def _dot(a: str, b: str):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-
-
 def _unrolled(a: str, b: str, rank: int):
-    """:func:`_dot` of arrays of ``rank`` numbers, compiled for use on many pairs."""
+    """The product of two arrays of ``rank`` numbers, compiled for use on many pairs."""
     return reduce(add, [F.col(a)[i].cast("double") * F.col(b)[i] for i in range(rank)])
 
 
-def _cells(items: DataFrame, work: str, rank: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """``items`` (b, factors) with the ``cell`` of similar books each is in,
-    and the cells with their ``centre`` and ``radius``."""
-    points = items.withColumn("point", array_to_vector("factors"))
-    size = min(1000, math.ceil(math.sqrt(items.count())))
-    model = KMeans(k=max(size, 2), featuresCol="point", predictionCol="cell", maxIter=5, seed=seed).fit(points)
-    placed = stored(model.transform(points).drop("point"), work + "/placed")
-    centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
-    # at most 1000 short rows
-    cells = F.broadcast(items.sparkSession.createDataFrame(centres, "cell int, centre array<double>"))
-    away = F.sqrt(reduce(add, [(F.col("factors")[i] - F.col("centre")[i]) ** 2 for i in range(rank)]))
-    radii = placed.join(cells, "cell").groupBy("cell").agg(F.max(away).alias("radius"))
-    return placed, stored(radii.join(cells, "cell"), work + "/cells")
+def _part(key: str, parts: int):
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def _matrix(table: pa.Table, column: str) -> np.ndarray:
+    return table[column].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1).astype(float)
+
+
+def _best_matches(seekers: pa.Table, books: pa.Table) -> pa.Table:
+    """For each of the ``seekers`` (u, likes, floor, depth) the ``depth`` best of
+    the ``books`` (b, factors), without those that score less than ``floor``.
+
+    Books come in order of their factors' length, which bounds their scores, so the
+    score to beat rises early.  Products are taken in single precision; what comes
+    near the score to beat is scored again in double precision.
+    """
+    found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0))]
+    if len(seekers) and len(books):
+        factors, b = _matrix(books, "factors"), books["b"].to_numpy()
+        size = np.linalg.norm(factors, axis=1)
+        order = np.lexsort((b, -size))
+        factors, b, size = factors[order], b[order], size[order]
+        short, some_size = factors.astype(np.float32), np.count_nonzero(size)
+        seekers = seekers.sort_by("depth")
+        for at in range(0, len(seekers), 1024):
+            some = seekers.slice(at, 1024)
+            u, least, depth, likes = some["u"].to_numpy(), some["floor"].to_numpy().copy(), some["depth"].to_numpy(), _matrix(some, "likes")
+            length = np.linalg.norm(likes, axis=1)
+            unit = (likes / np.where(length > 0, length, 1)[:, None]).astype(np.float32)
+            i, j, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+            # books without factors all score 0, so the first few by number are enough
+            start, end = 0, min(len(b), some_size + depth[-1])
+            while start < end:
+                stop = min(end, start + min(max(start, 512), 4096))
+                # relative to the length of a seeker's factors; all books score 0 for a seeker without any
+                beat = np.divide(least, length, out=np.full(len(u), -np.inf), where=length > 0) - 1e-5 * size[start]
+                open_ = np.flatnonzero(np.where(length > 0, size[start] >= beat, False))
+                if not len(open_):
+                    break
+                x, y = np.nonzero(unit[open_] @ short[start:stop].T >= beat[open_, None].astype(np.float32))
+                x, y = open_[x], y + start
+                new = sum(likes[x, n] * factors[y, n] for n in range(likes.shape[1]))
+                good = new >= least[x]
+                i, j, score = (np.concatenate(p) for p in ((i, x[good]), (j, y[good]), (score, new[good])))
+                sort = np.lexsort((b[j], -score, i))
+                i, j, score = i[sort], j[sort], score[sort]
+                place = np.arange(len(i)) - np.searchsorted(i, i)
+                last = place == depth[i] - 1
+                least[i[last]] = score[last]
+                keep = place < depth[i]
+                i, j, score, start = i[keep], j[keep], score[keep], stop
+            found.append((u[i], b[j], score))
+            for none in np.flatnonzero((length == 0) & (least <= 0)):
+                first = np.sort(b)[: depth[none]]
+                found.append((np.full(len(first), u[none]), first, np.zeros(len(first))))
+    return pa.table(dict(zip(("u", "b", "score"), map(np.concatenate, zip(*found)))))
 
 
 def _block(position):
@@ -160,8 +201,8 @@ def _block(position):
 def _ranked_books(books: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Every book's position in the list of each taste, best match first."""
     tastes = F.posexplode(F.array(*[F.lit(c) for c in centres])).alias("taste", "centre")
-    scored = books.select("b", "factors", tastes).select("taste", "b", _dot("factors", "centre").alias("match"))
-    steps = [i / 256 for i in range(1, 256)]
+    scored = books.select("b", "factors", tastes).select("taste", "b", _unrolled("factors", "centre", len(centres[0])).alias("match"))
+    steps = [i / 64 for i in range(1, 64)]
     cuts = scored.groupBy("taste").agg(F.percentile_approx("match", steps).alias("cuts"))
     # one short row per taste
     cut = scored.join(F.broadcast(cuts), "taste")
@@ -180,10 +221,10 @@ def recommend_unread(
     Users are clustered by their factors into ``tastes``, and all books are
     ranked once for each.  A user who has read n books first takes the first
     n + k books of their taste's list or somewhat more; the k-th best unread one
-    of these is the score to beat.  Books lie in cells of similar ones, and a
-    cell's centre and radius tell the most that any of its books can score, so
-    only cells that may beat that score are looked through.  Steps are written
-    under the new folder ``work``.  An empty history gives no rows.
+    of these is the score to beat.  All books that may beat it are then scored, as
+    products of matrices for many readers at once; of these, the best n + k hold
+    the best k unread ones.  Steps are written under the new folder ``work``.  An
+    empty history gives no rows.
     """
     users = stored(_short_ids(history, "user_id", "u"), work + "/users")
     books = stored(_short_ids(history, "book_id", "b"), work + "/books")
@@ -210,14 +251,14 @@ def recommend_unread(
     floors = top_k_per_group(first, "u", "b", "score", k).where(F.col("position") == k).select("u", F.col("score").alias("floor"))
     # a user without k unread books has no score to beat
     seekers = readers.join(floors, "u", "left").select("u", "likes", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
-    seekers = stored(seekers.withColumn("length", F.sqrt(_unrolled("likes", "likes", rank))), work + "/seekers")
-
-    placed, cells = _cells(items, work, rank, seed)
-    most = _unrolled("likes", "centre", rank) + F.col("length") * F.col("radius")
-    # the margin is for rounding
-    open_cells = seekers.join(F.broadcast(cells), most + 1e-6 * (1 + F.abs(most)) >= F.col("floor")).select("u", "likes", "floor", "cell")
-    scored = open_cells.join(placed, "cell").select("u", "b", "floor", _unrolled("likes", "factors", rank).alias("score"))
-    better = scored.where(F.col("score") >= F.col("floor")).drop("floor").join(read, ["u", "b"], "left_anti")
+    seekers = stored(seekers.join(depth, "u"), work + "/seekers")
+
+    # every part of the readers meets every part of the books; a task holds one of each
+    n, m = max(24, math.ceil(seekers.count() / 250_000)), math.ceil(items.count() / 250_000)
+    left = seekers.select("*", _part("u", n).alias("i"), F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias("j")).groupBy("i", "j")
+    right = items.select("*", _part("b", m).alias("j"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("i")).groupBy("i", "j")
+    scored = left.cogroup(right).applyInArrow(_best_matches, "u int, b int, score double")
+    better = scored.join(read, ["u", "b"], "left_anti")
     top = top_k_per_group(better, "u", "b", "score", k)
     return top.join(users, "u").join(books, "b").select("user_id", "position", "book_id", "score")
 

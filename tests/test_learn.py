@@ -4,6 +4,8 @@ on the sf0.01 tables."""
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -85,6 +87,24 @@ def test_recommendations_are_the_best_of_all_books(spark, tmp_path):
         assert got[users[r.u]] == pytest.approx(sorted(scores, reverse=True)[:10], abs=1e-9)
 
 
+def test_readers_are_matched_in_bulk_with_their_best_books():
+    draw = np.random.default_rng(3)
+    likes, factors = (draw.normal(size=(n, 4)).astype(np.float32) for n in (1500, 3000))
+    likes[:3], factors[:700] = 0, 0  # made up: some without any factors
+    factors[700:1400] = factors[1400]  # and many alike
+    depth = draw.integers(1, 40, len(likes))
+    floor = np.where(draw.random(len(likes)) < 0.5, -np.inf, 0.0)
+    seekers = pa.table({"u": np.arange(len(likes), dtype=np.int32), "likes": list(likes), "floor": floor, "depth": depth})
+    books = pa.table({"b": np.arange(len(factors), dtype=np.int32)[::-1], "factors": list(factors[::-1])})
+    got = defaultdict(list)
+    for r in learn._best_matches(seekers, books).to_pylist():
+        got[r["u"]].append((-r["score"], r["b"]))
+    for u in range(0, len(likes), 7):
+        scores = sum(likes[u, n].astype(float) * factors[:, n] for n in range(4))
+        best = np.lexsort((np.arange(len(factors)), -scores))[: depth[u]]
+        assert sorted(got[u]) == [(-scores[b], b) for b in best if scores[b] >= floor[u]]
+
+
 def test_no_history_gives_no_recommendations(spark, tmp_path):
     none = spark.createDataFrame([], "user_id bigint, book_id bigint, preference double")
     assert learn.recommend_unread(none, str(tmp_path / "a")).collect() == []
