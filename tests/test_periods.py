@@ -67,6 +67,12 @@ def test_similar_sets_miss_no_pair(spark, tmp_path):
         assert want and {(r.a, r.b) for r in found.collect()} == want
 
 
+def test_similar_sets_are_compared_part_by_part(spark, tmp_path, capsys):
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"])], "id long, items array<string>")
+    similar_sets(sets, "id", "items", 0.5, str(tmp_path / "a")).explain()
+    assert "Join" not in capsys.readouterr().out  # no row for every two sets that share an item
+
+
 def test_trailing_counts_are_sorted_in_parts_that_stay_apart(spark, capsys):
     daily = spark.createDataFrame([], "entity string, id bigint, day date, reviews bigint")
     periods.trailing_top(daily).explain()
