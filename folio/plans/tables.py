@@ -61,14 +61,19 @@ def current_attributes(table: DataFrame, key: str, attributes: list[str]) -> Dat
 
 def widened(reviews: DataFrame, users: DataFrame, books: DataFrame, authors: DataFrame) -> DataFrame:
     """Every review row with its reader's, book's and author's attributes,
-    NULL where they are unknown."""
-    return (
-        reviews.join(current_attributes(users, "user_id", ["user_display_name", "location"]), "user_id", "left")
+    NULL where they are unknown.  Attributes are first brought together for every
+    combination of ids, so that the reviews' texts are shuffled once only."""
+    keys = ["user_id", "book_id", "author_id"]
+    known = (
+        reviews.select(*keys).distinct()
+        .join(current_attributes(users, "user_id", ["user_display_name", "location"]), "user_id", "left")
         .join(current_attributes(books, "book_id", ["title", "publisher", "publication_year"]), "book_id", "left")
         .join(current_attributes(authors, "author_id", ["name"]).withColumnRenamed("name", "author_name"), "author_id", "left")
-        .select(
-            *REVIEWS.columns, "user_display_name", "location", "title", "publisher", "publication_year", "author_name"
-        )
+        .withColumnsRenamed({k: f"_{k}" for k in keys})
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return reviews.join(known, same, "left").select(
+        *REVIEWS.columns, "user_display_name", "location", "title", "publisher", "publication_year", "author_name"
     )
 
 

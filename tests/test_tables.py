@@ -1,6 +1,7 @@
 """Table jobs and reviewing habits on small rows made up for the tests."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -151,3 +152,16 @@ def test_backfill_adds_every_month_once(spark, tmp_path):
     )
     assert tables.read("popular_authors_review_count").count() == 2  # the second run replaced the first one's months
     assert tables.read("best_books").schema == MART_SCHEMAS["best_books"]
+
+
+def test_wide_rows_are_shuffled_once(spark, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        wide = widened(*(rows_of(spark, e, [{e.key: 1}]) for e in (REVIEWS, USERS, BOOKS, AUTHORS)))
+        wide.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("review_text" in s for s in shuffles) == 1
+    assert wide.count() == 1
