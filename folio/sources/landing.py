@@ -24,7 +24,7 @@ CORRUPT = "_corrupt_record"
 def landing_path(path: Column | str = "_metadata.file_path") -> Column:
     """``landing/<drop>/<file>`` from a full file path (the last two segments)."""
     path = F.col(path) if isinstance(path, str) else path
-    return F.concat(F.lit("landing/"), F.regexp_extract(path, r"([^/]+/[^/]+)$", 1))
+    return F.concat(F.lit("landing/"), F.substring_index(path, "/", -2))
 
 
 def landing_glob(landing_root: str, entity: Entity) -> str:

@@ -1,8 +1,13 @@
 """Landing files with malformed records, made up for the test, taken to the
 warehouse."""
 
+import time
+
+from pyspark.sql import functions as F
+
 from folio.plans.landing import landing_to_warehouse, read_feeds
 from folio.schemas import AUTHORS, ENTITIES, LANDING_COL, USERS
+from folio.sources.landing import landing_path
 from folio.sources.warehouse import Warehouse
 
 
@@ -36,3 +41,12 @@ def test_malformed_records_are_kept_and_the_others_upserted(spark, tmp_path):
         rows = landing_to_warehouse(spark, landing, tables, str(tmp_path / run)).collect()
         assert sorted((r.table_name, r.id, r.record_create_timestamp.day) for r in rows) == [("authors", 1, 1), ("authors", 4, 2)]
     assert sorted(r.name or "" for r in tables.read("authors").collect()) == ["", 'Ann "A," Lee']
+
+
+def test_long_folder_names_do_not_slow_landing_paths(spark):
+    folder = "file:/" + "shared-folder-of-landing-files" * 100
+    paths = spark.range(0, 20000, 1, 1).select(F.format_string(f"{folder}/d%d/user.csv", "id").alias("path"))
+    began = time.monotonic()
+    found = paths.select(landing_path("path").alias("p")).agg(F.count_distinct("p"), F.min("p")).first()
+    assert tuple(found) == (20000, "landing/d0/user.csv")
+    assert time.monotonic() - began < 20
