@@ -38,10 +38,10 @@ def run(stream: DataFrame, handler, checkpoint: str, interval: str | None = None
 def _keep_drops(
     spark: SparkSession, landing_root: str, entity: Entity, order, table: MergedTable, checkpoint: str, interval: str | None
 ) -> MergedTable:
-    """Clean the rows of each drop once and add them to ``table``."""
+    """Clean the rows of each drop once and add the columns of ``table`` to it."""
     rows = drop_stream(spark, landing_root, entity)
     rows = rows.where(allowed(entity) & F.col(entity.key).isNotNull() & F.col(VERSION_COL).isNotNull())
-    cleaned = clean_columns(rows.withColumn(ORDER, order), entity, keep=(ORDER,))
+    cleaned = clean_columns(rows.withColumn(ORDER, order), entity, keep=(ORDER,)).select(table.columns)
     run(cleaned, lambda batch, epoch: table.write(epoch, batch), checkpoint, interval)
     return table
 
@@ -73,11 +73,15 @@ def stream_latest(
     state_root: str,
     checkpoint: str,
     interval: str | None = None,
+    columns: tuple[str, ...] | None = None,
 ) -> MergedTable:
     """Keep the latest version of every record across the drop stream as a
     continuously updated table.  Versions are compared at full precision; the
-    visible time is cut to milliseconds as in batch cleaning."""
-    schema = T.StructType([*entity.schema.fields, T.StructField(ORDER, T.TimestampNTZType())])
+    visible time is cut to milliseconds as in batch cleaning.  With ``columns``
+    the table has only these besides the key, so that nothing else is cleaned
+    and stored."""
+    kept = [f for f in entity.schema.fields if columns is None or f.name in (entity.key, *columns)]
+    schema = T.StructType([*kept, T.StructField(ORDER, T.TimestampNTZType())])
     table = MergedTable(spark, state_root, entity.key, ORDER, spark.createDataFrame([], schema))
     return _keep_drops(spark, landing_root, entity, F.col(VERSION_COL), table, checkpoint, interval)
 

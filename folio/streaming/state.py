@@ -94,7 +94,7 @@ class MergedTable:
     def __init__(
         self, spark: SparkSession, root: str, key: str, order: str, initial: DataFrame, merge_every: int = 64
     ):
-        self.key, self.order, self.merge_every = key, order, merge_every
+        self.key, self.order, self.merge_every, self.columns = key, order, merge_every, initial.columns
         self.log = EpochTable(spark, root + "/drops", initial)
         self.merged = EpochTable(spark, root + "/merged", initial)
 

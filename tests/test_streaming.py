@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from folio.schemas import LANDING_COL, REVIEWS
-from folio.streaming.jobs import DAILY_SCHEMA, stream_daily_counts, stream_upsert
+from folio.streaming.jobs import DAILY_SCHEMA, key_counts, stream_daily_counts, stream_latest, stream_upsert
 from folio.streaming.state import EpochTable, MergedTable
 
 COLUMNS = [f.name for f in REVIEWS.raw.fields if f.name != LANDING_COL]
@@ -129,3 +129,26 @@ def test_merges_follow_the_doubling_of_the_log(spark):
         table.write(n, spark.createDataFrame([(n % 4, n)], none.schema))
     assert table.merged.complete() == [0, 1, 3]
     assert sorted(r.id for r in table.current().collect()) == [0, 1, 2, 3]
+
+
+def test_counts_follow_reviews_in_a_table_of_their_columns(spark):
+    run = tempfile.mkdtemp(prefix="folio-stream-")
+    land, state, ck = (os.path.join(run, x) for x in ("landing", "state", "ck"))
+    write_drop(land, "2020-01-10", 0, [review(1, "2020-01-09 12:00:00.0"), review(2, "2020-01-09 08:00:00.0")])
+    write_drop(land, "2020-01-11", 1, [review(1, "2020-01-10 12:00:00.0") | {"author_id": 4}, review(2, "2020-01-08 08:00:00.0") | {"author_id": 5}])
+    latest = stream_latest(spark, land, REVIEWS, state, ck, columns=("author_id",))
+    assert latest.current().columns == ["review_id", "author_id"]
+    assert sorted(map(tuple, key_counts(latest, "author_id").collect())) == [(3, 1), (4, 1)]
+
+
+def test_a_header_is_checked_in_columns_that_are_not_kept(spark):
+    run = tempfile.mkdtemp(prefix="folio-stream-")
+    land = os.path.join(run, "landing")
+    write_drop(land, "2020-01-10", 0, [review(1, "2020-01-09 12:00:00.0")])
+    path = os.path.join(land, "2020-01-10", "reviews.csv")
+    with open(path, encoding="utf-8") as fh:
+        text = fh.read()
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text.replace("review_text", "other_text", 1))
+    with pytest.raises(Exception, match="(?i)header"):
+        stream_latest(spark, land, REVIEWS, os.path.join(run, "state"), os.path.join(run, "ck"), columns=("author_id",))
