@@ -92,20 +92,27 @@ def review_edit_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edit_lag(read_feed(spark, tables_dir, REVIEWS))
 
 
+def spread_words(rows: DataFrame, total: int, per_task: int = 2_000_000) -> DataFrame:
+    """Deal ``rows`` (``book_id`` and the array ``words``) over tasks of about
+    ``per_task`` of their ``total`` words, so that a task's counts per book and
+    word fit its memory whatever the number of reviews.  A book's reviews stay
+    in at most eight tasks, where their common words are counted together."""
+    return rows.repartition(total // per_task + 1, "book_id", F.pmod(F.hash("words"), F.lit(8)))
+
+
 def keywords(reviews: DataFrame, work: str, k: int = 10, min_reviews: int = 5) -> DataFrame:
     """The ``k`` words of every book whose reviews are most often this
     book's: greatest share of the word's reviews, then more reviews, then
     the word.  A word counts once per review and must occur in at least
     ``min_reviews`` of the book's.  ``lift`` says how many times likelier
     the word is in the book's reviews than in all.  The words of each review
-    are written under ``work`` once and read from there."""
+    and their counts per book are written under ``work`` once and read from there."""
     texts = reviews.where(F.col("review_text").isNotNull())
-    rows = stored(texts.select("book_id", F.array_distinct(words("review_text")).alias("words")), work)
-    total = rows.count()
+    rows = stored(texts.select("book_id", F.array_distinct(words("review_text")).alias("words")), f"{work}/words")
+    total, n_words = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
     per_book = rows.groupBy("book_id").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = rows.select("book_id", F.explode("words").alias("word")).groupBy("book_id", "word").agg(
-        F.count(F.lit(1)).alias("review_count")
-    )
+    each = spread_words(rows, n_words).select("book_id", F.explode("words").alias("word"))
+    pairs = stored(each.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("review_count")), f"{work}/pairs")
     overall = pairs.groupBy("word").agg(F.sum("review_count").alias("_c"))
     frequent = pairs.where(F.col("book_id").isNotNull() & (F.col("review_count") >= min_reviews))
     order = [F.desc(F.col("review_count") / F.col("_c")), F.desc("review_count"), F.asc("word")]

@@ -4,10 +4,11 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.plans.backfill import append_months, monthly_marts
 from folio.plans.marts import MART_SCHEMAS
-from folio.plans.reviewing import edit_lag, keywords, retention
+from folio.plans.reviewing import edit_lag, keywords, retention, spread_words
 from folio.plans.tables import changes, create_tables, current_attributes, widened
 from folio.schemas import AUTHORS, BOOKS, REVIEWS, USERS
 from folio.sources.warehouse import Warehouse
@@ -165,3 +166,10 @@ def test_wide_rows_are_shuffled_once(spark, capsys):
     shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert sum("review_text" in s for s in shuffles) == 1
     assert wide.count() == 1
+
+
+def test_no_task_counts_many_more_words_than_its_share(spark):
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id % 50 AS book_id", "transform(sequence(1, 10), n -> 'w' || (id * n)) AS words")
+    spread = spread_words(rows, 20000, per_task=2000)
+    words = [r[0] for r in spread.groupBy(F.spark_partition_id().alias("task")).agg(F.sum(F.size("words")).alias("n")).select("n").collect()]
+    assert sum(words) == 20000 and max(words) < 3 * 2000
