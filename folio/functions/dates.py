@@ -58,10 +58,10 @@ def _usual(c: Column) -> Column:
 
 def _from_places(c: Column) -> Column:
     """Timestamp of a feed date in the usual form."""
-    month = (F.instr(F.lit("".join(_NAMES)), F.substring(c, 5, 3)) + 2) / 3
-    day, hour, minute, second, year = (F.substring(c, at, n).cast("int") for at, n in ((9, 2), (12, 2), (15, 2), (18, 2), (27, 4)))
-    made = F.try_make_timestamp_ntz(year, month.cast("int"), day, hour, minute, second.cast("decimal(16,6)"))
-    return F.when(year > 0, made)
+    numbers = F.lit("".join(f"{i:02d}-" for i in range(1, 13)))  # as long as the names
+    month = numbers.substr(F.instr(F.lit("".join(_NAMES)), F.substring(c, 5, 3)), F.lit(3))
+    text = F.concat(F.substring(c, 27, 4), F.lit("-"), month, F.substring(c, 9, 2), F.lit(" "), F.substring(c, 12, 8))
+    return F.when(~c.endswith(" 0000"), text.try_cast("timestamp_ntz"))
 
 
 def _tokens(c: Column) -> Column:
@@ -70,7 +70,10 @@ def _tokens(c: Column) -> Column:
 
 
 def _parsed(c: Column, tokens: Column) -> Column:
-    return F.when(tokens.isNull(), _from_places(c)).otherwise(feed_date_from_tokens(tokens))
+    # as a function of array elements, the long expression for other forms stays out of
+    # the code generated for all rows, which the JVM only compiles up to a certain length
+    others = F.get(F.transform(F.array(tokens), feed_date_from_tokens), 0)
+    return F.when(tokens.isNull(), _from_places(c)).otherwise(others)
 
 
 def parse_feed_date(c: Column | str) -> Column:

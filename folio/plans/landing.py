@@ -20,7 +20,7 @@ def malformed(records: DataFrame, entity: Entity) -> DataFrame:
     record as it stands in its file."""
     # without its quoted parts, a record has one comma between two fields
     quoted = r'"[^"]*"' if entity.escape == '"' else r'"(?:[^"\\]|\\.)*"'
-    commas = F.length(F.regexp_replace(F.regexp_replace(CORRUPT, f"(?s){quoted}", ""), "[^,]", ""))
+    commas = F.regexp_count(F.regexp_replace(CORRUPT, f"(?s){quoted}", ""), F.lit(","))
     n_columns = len(records.columns) - 2  # without the file's name and the record's text
     return records.where(F.col(CORRUPT).isNotNull()).select(
         F.lit(entity.feed_table).alias("table_name"),
